@@ -17,11 +17,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.operators import cleaning, models
+from carlake.operators import (
+    cleaning,
+    clusters,
+    engines,
+    estimates,
+    models,
+    profiling,
+    quality,
+    sampling,
+)
 from carlake.operators.cleaning import conform_store
 from carlake.plans import loads
 from carlake.plans.workspace import new_run_dir
-from carlake.sources.tables import read_cleaned, read_table, write_by_year
+from carlake.schema import CLEANING_INPUT_COLUMNS
+from carlake.sources import catalog, csv
+from carlake.sources.tables import read_cleaned, read_table, table_path, write_by_year
 
 # Defaults of the scheduled runs.
 CHUNK_YEAR = 2018
@@ -143,3 +154,149 @@ def export_model_stats_json(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = models.model_stats(_store(spark, data_dir))
     models.export_json(stats, path)
     return models.model_stats_from_json(spark, path)
+
+
+# ---------------------------------------------------------------- engine reports
+
+# Catalog name under which the SQL engine report registers the stored listings.
+LISTINGS_TABLE = "listings"
+
+
+def register_listing_table(spark: SparkSession, data_dir: str,
+                           name: str = LISTINGS_TABLE) -> DataFrame:
+    """Declare the stored listings as an external table and read it by name."""
+    return catalog.register_external_table(spark, name, table_path(data_dir, "listing_store"))
+
+
+def engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.engine_groups(_store(spark, data_dir))
+
+
+def engine_groups_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL engine report over the stored listings registered as a catalog table."""
+    register_listing_table(spark, data_dir)
+    return engines.engine_groups_sql(spark, LISTINGS_TABLE)
+
+
+def similar_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.similar_engines(_store(spark, data_dir))
+
+
+def most_powerful_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.most_powerful_listings(_store(spark, data_dir))
+
+
+def rank_models_in_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.rank_models_in_bins(_store(spark, data_dir))
+
+
+def top_models_per_bin(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return engines.top_models_per_bin(_store(spark, data_dir), k)
+
+
+def assign_engine_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.assign_engine_bins(_store(spark, data_dir))
+
+
+def engine_bin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engines.engine_bin_stats(_store(spark, data_dir))
+
+
+def engine_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells where the grid report and the SQL report disagree."""
+    return engines.engine_report_diff(engine_groups(spark, data_dir),
+                                      engine_groups_sql(spark, data_dir))
+
+
+def raw_engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw listings and build the grid engine report in one plan."""
+    return engines.engine_groups(cleaning.clean_listings(_raw(spark, data_dir)))
+
+
+def engine_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.engine_similarity_clusters(_store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.available_years(_raw(spark, data_dir))
+
+
+def load_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_counts_by_year(_raw(spark, data_dir))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ingest_summary(_raw(spark, data_dir))
+
+
+def quarantine_invalid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw rows failing a rule, with reasons, apart from the cleaned table."""
+    path = new_run_dir(spark, "quarantine")
+    quality.quarantine_reasons(_raw(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.listing_quality_report(_raw(spark, data_dir))
+
+
+def duplicate_vin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_vin_report(_raw(spark, data_dir))
+
+
+def cross_year_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cross_year_vins(_raw(spark, data_dir))
+
+
+def make_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.make_name_variants(_raw(spark, data_dir))
+
+
+def cleaned_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cleaned_table_check(_store(spark, data_dir))
+
+
+def validate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts, malformed and repeated records of every delivered CSV file."""
+    return csv.validate_csv_contents(read_table(spark, data_dir, "csv_exports"))
+
+
+# ---------------------------------------------------------------- samples and profiles
+
+def preview_listings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """First raw listings by listing number, then landing time; texts cut to 50."""
+    raw = _raw(spark, data_dir).select("listing_id", "ingested_at", *CLEANING_INPUT_COLUMNS)
+    order = [F.col("listing_id").try_cast("decimal(38,0)").asc_nulls_last(),
+             F.col("ingested_at").asc_nulls_last()]
+    return profiling.preview(raw, order, n=n)
+
+
+def sample_listings(spark: SparkSession, data_dir: str, fraction: float = 0.25) -> DataFrame:
+    """Keyed Bernoulli sample of the raw listings by landing key."""
+    return sampling.sample_rows(_raw(spark, data_dir), fraction, keys=sampling.LANDING_KEY)
+
+
+def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_coverage(_store(spark, data_dir))
+
+
+def approx_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.approx_model_counts(_store(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_profile(_store(spark, data_dir))
+
+
+def approx_distinct_vins_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_vins_per_make(_store(spark, data_dir))
+
+
+def approx_model_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_model_price_quantiles(_store(spark, data_dir))
+
+
+def price_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.price_power_fit(_store(spark, data_dir))
