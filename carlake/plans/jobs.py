@@ -33,6 +33,7 @@ from carlake.plans.workspace import new_run_dir
 from carlake.schema import CLEANING_INPUT_COLUMNS
 from carlake.sources import catalog, csv
 from carlake.sources.tables import read_cleaned, read_table, table_path, write_by_year
+from carlake.streaming import listings as listing_streams
 
 # Defaults of the scheduled runs.
 CHUNK_YEAR = 2018
@@ -300,3 +301,53 @@ def approx_model_price_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def price_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.price_power_fit(_store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return listing_streams.file_stream(spark, data_dir, glob=f"{table}.parquet")
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed raw rows incrementally; return the cleaned table written so far."""
+    run = new_run_dir(spark, "stream-clean")
+    _await(listing_streams.start_clean_listings(
+        _stream_of(spark, data_dir, "car_listings"), f"{run}/table", f"{run}/checkpoint"))
+    return read_cleaned(spark, f"{run}/table")
+
+
+def stream_load_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-load-counts")
+    _await(listing_streams.start_load_counts(
+        _stream_of(spark, data_dir, "car_listings"), f"{run}/rows", f"{run}/keys",
+        f"{run}/checkpoint"))
+    return listing_streams.read_load_counts(spark, f"{run}/rows", f"{run}/keys")
+
+
+def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-model-stats")
+    _await(listing_streams.start_model_stats(
+        _stream_of(spark, data_dir, "listing_store"), f"{run}/report", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/report")
+
+
+def stream_engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-engine-groups")
+    _await(listing_streams.start_engine_groups(
+        _stream_of(spark, data_dir, "listing_store"), f"{run}/report", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/report")
+
+
+def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed raw rows batch by batch into the stored table; return the table."""
+    path = _seed_with_store(spark, data_dir)
+    run = new_run_dir(spark, "stream-merge")
+    _await(listing_streams.start_merge_listings(
+        _stream_of(spark, data_dir, "car_listings"), path, f"{run}/checkpoint"))
+    return read_cleaned(spark, path)

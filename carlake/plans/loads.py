@@ -141,3 +141,18 @@ def merge_result(target: DataFrame, source: DataFrame) -> DataFrame:
     """The merged table as a DataFrame, without writing (for previews and checks)."""
     source = source.select(*CLEANED_COLUMNS)
     return anti_join_on_listing_key(target.select(*CLEANED_COLUMNS), source).unionByName(source)
+
+
+def load_csv_files(spark: SparkSession, csv_path: str, path: str) -> LoadReport:
+    """Parse the CSV export files under ``csv_path`` and load them cleaned.
+
+    The files are parsed once, with the quoted multi-line dialect and columns
+    bound by header name, into a staged Parquet table (a multi-line CSV file
+    is one unsplittable task; the stage is splittable and columnar).  The
+    cleaning load then reads the stage.
+    """
+    from carlake.sources.csv import read_csv_quoted
+
+    stage = new_run_dir(spark, "csv-parsed")
+    read_csv_quoted(spark, csv_path).write.mode("overwrite").parquet(stage)
+    return load_listings(spark.read.parquet(stage), path)

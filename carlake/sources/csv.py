@@ -27,6 +27,8 @@ to Parquet so that later jobs read a splittable columnar table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,12 +94,32 @@ def read_csv_plain(spark: SparkSession, path: str, columns: list[str] | None = N
     return _read(spark, path, _PLAIN, columns)
 
 
+def relative_path(uri, root: str):
+    """``uri`` (a file URI column) relative to the folder ``root``, else unchanged."""
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    uri = F.col(uri) if isinstance(uri, str) else uri
+    pos = F.locate(root_path, uri)
+    start = pos + F.lit(len(root_path))
+    return F.when(pos > 0, uri.substr(start, F.lit(1 << 30))).otherwise(uri)
+
+
+def checked_reader(reader, columns: list[str]):
+    """Apply the quoted dialect with malformed-record capture to a (stream) reader."""
+    return (reader.options(**_QUOTED)
+            .option("enforceSchema", "false")
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+            .schema(_text_schema(columns, corrupt=True)))
+
+
 def read_csv_checked(spark: SparkSession, path: str,
                      columns: list[str] | None = None) -> DataFrame:
     """Quoted dialect with ``_corrupt_record`` (the raw record text when its
-    field count differs from the header's) and ``source_file``."""
-    return (_read(spark, path, _QUOTED, columns, corrupt=True)
-            .withColumn("source_file", F.col("_metadata.file_path")))
+    field count differs from the header's) and ``source_file``, the file's
+    path relative to ``path``."""
+    columns = columns or header_columns(spark, path)
+    return (checked_reader(spark.read, columns).csv(path)
+            .withColumn("source_file", relative_path(F.col("_metadata.file_path"), path)))
 
 
 def split_landed(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
