@@ -108,8 +108,9 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str],
               .drop("_rn"))
 
 
-# Survivor preference for raw landings: the most recent landing of a key.
-LATEST_LANDING = (F.col("ingested_at").desc_nulls_last(),)
+def latest_landing() -> tuple[Column, ...]:
+    """Survivor preference for raw landings: the most recent landing of a key."""
+    return (F.col("ingested_at").desc_nulls_last(),)
 
 
 def clean_listings(raw: DataFrame, years: Sequence[int] | None = None,
@@ -123,7 +124,7 @@ def clean_listings(raw: DataFrame, years: Sequence[int] | None = None,
     prefer: tuple[Column, ...] = ()
     if "ingested_at" in raw.columns:
         cols.append("ingested_at")
-        prefer = LATEST_LANDING
+        prefer = latest_landing()
     df = raw.select(*cols)
     if make is not None:
         df = filter_make(df, make)
