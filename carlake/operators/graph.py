@@ -39,6 +39,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(linked.unionByName(centre))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest vertex.
+
+    That holds exactly when each vertex having a smaller neighbour has no
+    other neighbour: such vertices are leaves, and their neighbour, having
+    no smaller neighbour itself, is the centre.
+    """
+    per_vertex = e.groupBy("a").agg(F.count(F.lit(1)).alias("degree"), F.min("b").alias("low"))
+    return per_vertex.where((F.col("low") < F.col("a")) & (F.col("degree") > 1)).isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = 100) -> DataFrame:
     """Component of every vertex: ``(id, component)``, component = smallest id in it.
@@ -48,11 +59,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     """
     e = _undirected(edges.select("a", "b")).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
