@@ -21,14 +21,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space kept by both forms: the characters of the regular-expression
+# class \s (space, tab, line feed, vertical tab, form feed, carriage return).
+_WHITE_SPACE = " \t\n\x0b\f\r"
+# ASCII characters deleted from names: everything but letters, digits and white space.
+_ASCII_DELETED_FROM_NAMES = "".join(
+    ch for ch in map(chr, range(128)) if not ch.isalnum() and ch not in _WHITE_SPACE)
+# Free text keeps the underscore as well.
+_ASCII_DELETED_FROM_TEXT = _ASCII_DELETED_FROM_NAMES.replace("_", "")
+_NON_ASCII_PATTERN = r"[^\x00-\x7F]"
+
+
+def _delete_outside(c: Column, ascii_deleted: str) -> Column:
+    # Same result as regexp_replace(c, NAME/TEXT_DELETE_PATTERN, ''), about three
+    # times faster on long texts: ASCII characters are dropped by translate, and
+    # the regular expression only runs on values holding non-ASCII characters
+    # (their byte length differs from their character length).
+    kept_ascii = F.translate(c, ascii_deleted, "")
+    return F.when(F.octet_length(c) == F.length(c), kept_ascii) \
+            .otherwise(F.regexp_replace(kept_ascii, _NON_ASCII_PATTERN, ""))
+
+
 def normalize_name(c) -> Column:
     """Name form used for city, make and model: delete, then lower-case."""
-    return F.lower(F.regexp_replace(_col(c), NAME_DELETE_PATTERN, ""))
+    return F.lower(_delete_outside(_col(c), _ASCII_DELETED_FROM_NAMES))
 
 
 def normalize_text(c) -> Column:
     """Free-text form used for the description: as names, keeping underscores."""
-    return F.lower(F.regexp_replace(_col(c), TEXT_DELETE_PATTERN, ""))
+    return F.lower(_delete_outside(_col(c), _ASCII_DELETED_FROM_TEXT))
 
 
 def truncate_text(c, width: int) -> Column:

@@ -298,12 +298,22 @@ def similar_node_pairs(nodes: DataFrame, anchor_columns=(), ratio_num: int = 11,
 
 
 def similar_engines(listings: DataFrame) -> DataFrame:
-    """For each distinct engine, the listings within ten percent on both figures."""
+    """For each distinct engine, the listings within ten percent on both figures.
+
+    Counts, price sums and the top power per engine are hash aggregations
+    over the (engine, member) pairs.  The top model is then the smallest name
+    among the few pairs whose member reaches that top power, so the string
+    minimum (a sort-based aggregation in Spark) only sees those pairs.
+    """
     pairs = similar_node_pairs(engine_nodes(listings))
-    return (pairs.groupBy("power", "engine_displacement")
-            .agg(F.sum("m_n").alias("listings"),
-                 (F.sum("m_price_sum") / F.sum("m_n")).alias("avg_price"),
-                 F.max("m_power").cast("double").alias("max_horsepower"),
-                 F.min(F.struct((-F.col("m_power")).alias("neg_power"),
-                                F.col("m_top_model").alias("model_name")))
-                  .getField("model_name").alias("top_model")))
+    key = ["power", "engine_displacement"]
+    stats = (pairs.groupBy(*key)
+             .agg(F.sum("m_n").alias("listings"),
+                  (F.sum("m_price_sum") / F.sum("m_n")).alias("avg_price"),
+                  F.max("m_power").alias("top_power")))
+    at_top = stats.select(*key, F.col("top_power").alias("m_power"))
+    winners = (pairs.join(at_top, [*key, "m_power"], "left_semi")
+               .groupBy(*key).agg(F.min("m_top_model").alias("top_model")))
+    return (stats.join(winners, key)
+            .select(*key, "listings", "avg_price",
+                    F.col("top_power").cast("double").alias("max_horsepower"), "top_model"))

@@ -1,6 +1,8 @@
 """Scalar expressions: name forms, integer and decimal text, engine figures, cells."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carlake.functions import (
@@ -114,3 +116,21 @@ def test_keyed_draw_is_uniform_and_repeatable(spark):
     assert abs(stats[2] - 0.5) < 0.02
     again = spark.range(20000).repartition(7).select(keyed_draw(42, "id").alias("u"))
     assert sorted(r.u for r in df.collect()) == sorted(r.u for r in again.collect())
+
+
+# Any text, from control characters through accents and symbols to emoji.
+TEXTS = st.text(alphabet=st.characters(min_codepoint=0, max_codepoint=0x1FAFF,
+                                       blacklist_categories=("Cs",)), max_size=40)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=20))
+def test_name_forms_equal_the_plain_regular_expressions(spark, texts):
+    from carlake.functions.text import NAME_DELETE_PATTERN, TEXT_DELETE_PATTERN
+
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "v string")
+    got = df.select(normalize_name("v").alias("n"), normalize_text("v").alias("t"),
+                    F.lower(F.regexp_replace("v", NAME_DELETE_PATTERN, "")).alias("rn"),
+                    F.lower(F.regexp_replace("v", TEXT_DELETE_PATTERN, "")).alias("rt")).collect()
+    for r in got:
+        assert (r.n, r.t) == (r.rn, r.rt)
