@@ -49,8 +49,8 @@ def load_listings(raw: DataFrame, path: str, years: Sequence[int] | None = None,
     """
     written = Observation("written")
     cleaned = clean_listings(raw, years=years, make=make)
-    write_by_year(cleaned.observe(written, F.count(F.lit(1)).alias("rows")), path,
-                  mode="append" if make is not None else "overwrite")
+    write_by_year(cleaned, path, mode="append" if make is not None else "overwrite",
+                  observation=written)
     found, loaded = _year_counts(raw, years, make)
     return LoadReport(years_found=found, years_loaded=loaded,
                       rows_written=int(written.get["rows"]))

@@ -13,7 +13,7 @@ A data folder holds one Parquet dataset per table, named ``<table>.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carlake.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_year(df: DataFrame, path: str, mode: str = "overwrite",
+                  observation: Observation | None = None) -> None:
     """Write cleaned rows as Parquet partitioned by ``year``.
 
     ``overwrite`` replaces only the year partitions present in ``df``
@@ -38,11 +39,17 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     The rows are rebalanced on ``year`` first: adaptive execution splits a
     year holding many rows over several tasks and merges small ones, so each
     task writes few, well-sized files.
+
+    ``observation``, if given, receives ``rows``, the number of rows written.
+    It is attached after the rebalance, in the writing stage, whose task
+    results Spark applies exactly once even when tasks are retried.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
-    (df.hint("rebalance", "year")
-       .write.mode(mode)
+    out = df.hint("rebalance", "year")
+    if observation is not None:
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+    (out.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("year")
        .parquet(path))
