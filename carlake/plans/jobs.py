@@ -22,6 +22,7 @@ from carlake.operators import (
     clusters,
     engines,
     estimates,
+    history,
     models,
     profiling,
     quality,
@@ -351,3 +352,18 @@ def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     _await(listing_streams.start_merge_listings(
         _stream_of(spark, data_dir, "car_listings"), path, f"{run}/checkpoint"))
     return read_cleaned(spark, path)
+
+
+# ---------------------------------------------------------------- histories and dealers
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.listing_price_changes(_raw(spark, data_dir))
+
+
+def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.dealer_inventory(_raw(spark, data_dir))
+
+
+def make_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.make_registry_coverage(_raw(spark, data_dir),
+                                          read_table(spark, data_dir, "car_makes"))
