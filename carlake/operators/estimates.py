@@ -58,7 +58,7 @@ def price_power_fit(listings: DataFrame) -> DataFrame:
     rows = (accepted_for_grid(listings).where(F.col("make_name").isNotNull())
             .select("make_name", F.col("power").cast("double").alias("x"),
                     parse_decimal("price", "double").alias("y")))
-    slope = F.covar_pop("x", "y") / F.var_pop("x")
+    slope = F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))
     return (rows.groupBy("make_name")
             .agg(slope.alias("slope"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
                  F.count(F.lit(1)).alias("rows"),

@@ -93,3 +93,15 @@ def test_quarantine_reasons_fixture(spark):
     got = sorted((r.vin, r.reason) for r in quarantine_reasons(raw).collect())
     assert got == [("bad", "engine"), ("bad", "make"), ("bad", "model"), ("bad", "price"),
                    ("bad", "year"), ("zero", "engine")]
+
+
+def test_price_power_fit_skips_makes_with_one_power(spark):
+    from tests.builders import stored_listings
+    rows = [("solo", 150.0, "100.0"), ("solo", 150.0, "300.0"),
+            ("pair", 100.0, "10.0"), ("pair", 200.0, "30.0"), ("pair", 300.0, "50.0")]
+    store = stored_listings(spark, [
+        {"make_name": m, "model_name": "x", "power": p, "engine_displacement": 2000.0,
+         "price": pr, "year": "2018"} for m, p, pr in rows])
+    got = {r.make_name: r for r in estimates.price_power_fit(store).collect()}
+    assert list(got) == ["pair"]
+    assert math.isclose(got["pair"].slope, 0.2) and math.isclose(got["pair"].intercept, -10.0)
