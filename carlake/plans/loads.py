@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from carlake.functions import parse_int
 from carlake.operators.cleaning import clean_listings
-from carlake.plans.workspace import new_run_dir
+from carlake.operators.quality import available_years
+from carlake.plans.workspace import new_run_dir, remove_run_dir
 from carlake.schema import CLEANED_COLUMNS
 from carlake.sources.tables import read_cleaned, write_by_year
 
@@ -89,17 +90,17 @@ def held_years(spark: SparkSession, path: str) -> DataFrame:
 def resume_load(raw: DataFrame, path: str) -> DataFrame:
     """Append the years of ``raw`` that the cleaned table does not hold yet.
 
-    Returns the appended rows (read back from where they were staged).  Held
-    years are not touched; after a completed load nothing is appended.
+    Returns the appended rows (the new year partitions).  Held years are not
+    touched; after a completed load nothing is appended.  The missing years
+    are found first - a handful of partition values - so that the appended
+    partitions can be read back by partition pruning afterwards.
     """
     spark = raw.sparkSession
-    missing = clean_listings(raw).join(held_years(spark, path), "year", "left_anti")
-    # Stage first: the anti-join reads the target, which the append changes.
-    staged = new_run_dir(spark, "resume-stage")
-    write_by_year(missing, staged, mode="overwrite")
-    appended = read_cleaned(spark, staged)
-    write_by_year(appended, path, mode="append")
-    return appended
+    missing = sorted(r.year for r in available_years(raw)
+                     .join(held_years(spark, path), "year", "left_anti").collect())
+    if missing:
+        write_by_year(clean_listings(raw, years=missing), path, mode="append")
+    return read_cleaned(spark, path).where(F.col("year").isin(missing))
 
 
 def merge_listings(source: DataFrame, path: str) -> None:
@@ -119,11 +120,9 @@ def merge_listings(source: DataFrame, path: str) -> None:
     touched_years = source.select("year").distinct()
     target = read_cleaned(spark, path).join(touched_years, "year", "left_semi")
     merged = anti_join_on_listing_key(target, source).unionByName(source)
-    # The new partitions are staged before they replace the old ones, because
-    # the merge reads the partitions it overwrites.
-    staged = new_run_dir(spark, "merge-stage")
-    write_by_year(merged, staged, mode="overwrite")
-    write_by_year(read_cleaned(spark, staged), path, mode="overwrite")
+    # Dynamic partition overwrite writes the new files aside and swaps the
+    # touched partitions in at commit, after every task has read the old ones.
+    write_by_year(merged, path, mode="overwrite")
 
 
 def anti_join_on_listing_key(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -155,4 +154,7 @@ def load_csv_files(spark: SparkSession, csv_path: str, path: str) -> LoadReport:
 
     stage = new_run_dir(spark, "csv-parsed")
     read_csv_quoted(spark, csv_path).write.mode("overwrite").parquet(stage)
-    return load_listings(spark.read.parquet(stage), path)
+    try:
+        return load_listings(spark.read.parquet(stage), path)
+    finally:
+        remove_run_dir(spark, stage)

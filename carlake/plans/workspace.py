@@ -37,6 +37,27 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Run folders handed out by this process; only these may be removed.
+_HANDED_OUT: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/carlake/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/carlake/{name}-{uuid.uuid4().hex[:12]}"
+    _HANDED_OUT.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that :func:`new_run_dir` handed out in this process.
+
+    Any other path is refused, so data that a job did not create itself is
+    never deleted.
+    """
+    if path not in _HANDED_OUT:
+        raise ValueError(f"refusing to remove a folder this job did not create: {path}")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+    _HANDED_OUT.discard(path)

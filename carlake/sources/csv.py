@@ -146,13 +146,16 @@ def land_csv_files(spark: SparkSession, path: str, landed_path: str,
     the parsed rows are staged as Parquet with the malformed-record column,
     and both outputs are selected from that stage.
     """
-    from carlake.plans.workspace import new_run_dir
+    from carlake.plans.workspace import new_run_dir, remove_run_dir
 
     stage = new_run_dir(spark, "csv-stage")
     read_csv_checked(spark, path, columns).write.mode("overwrite").parquet(stage)
-    landed, quarantined = split_landed(spark.read.parquet(stage))
-    landed.write.mode("overwrite").parquet(landed_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    try:
+        landed, quarantined = split_landed(spark.read.parquet(stage))
+        landed.write.mode("overwrite").parquet(landed_path)
+        quarantined.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        remove_run_dir(spark, stage)
 
 
 # ------------------------------------------------------------------ validation

@@ -120,3 +120,22 @@ def test_merge_replaces_keys_and_is_idempotent(spark, scratch_dir):
     loads.merge_listings(source, path)
     again = sorted((r.year, r.vin or "", r.price) for r in read_cleaned(spark, path).collect())
     assert again == got
+
+
+def test_stages_are_removed_and_foreign_folders_refused(spark, scratch_dir):
+    import glob
+
+    import pytest
+
+    from carlake.plans.workspace import remove_run_dir, shared_dir
+
+    src = os.path.join(scratch_dir, "drop")
+    os.makedirs(src)
+    with open(os.path.join(src, "x.csv"), "w") as f:
+        f.write("vin,year\nV1,2018\n")
+    loads.load_csv_files(spark, src, os.path.join(scratch_dir, "cleaned"))
+    root = shared_dir(spark).replace("file:", "")
+    assert glob.glob(os.path.join(root, "carlake", "csv-parsed-*")) == []
+    with pytest.raises(ValueError):
+        remove_run_dir(spark, src)
+    assert os.path.exists(os.path.join(src, "x.csv"))
