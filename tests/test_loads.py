@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carlake.operators.cleaning import clean_listings, conform_store
 from carlake.operators.quality import ingest_summary
 from carlake.plans import loads
+from carlake.schema import CLEANING_INPUT_COLUMNS
 from carlake.sources.tables import read_cleaned, write_by_year
 from tests.builders import raw_listings
 
@@ -132,7 +133,8 @@ def test_stages_are_removed_and_foreign_folders_refused(spark, scratch_dir):
     src = os.path.join(scratch_dir, "drop")
     os.makedirs(src)
     with open(os.path.join(src, "x.csv"), "w") as f:
-        f.write("vin,year\nV1,2018\n")
+        f.write(",".join(CLEANING_INPUT_COLUMNS) + "\n")
+        f.write(",".join("2018" if c == "year" else "x" for c in CLEANING_INPUT_COLUMNS) + "\n")
     loads.load_csv_files(spark, src, os.path.join(scratch_dir, "cleaned"))
     root = shared_dir(spark).replace("file:", "")
     assert glob.glob(os.path.join(root, "carlake", "csv-parsed-*")) == []
