@@ -18,9 +18,17 @@ from pyspark.sql import functions as F
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
-    """Both directions of each pair, without self loops or repeats."""
+    """Both directions of each pair, without self loops or repeats, hash-partitioned by ``a``.
+
+    Both directions come from one pass (an exploded pair), so the plan that
+    produced ``pairs`` runs once.  The de-duplication reuses the partitioning
+    by ``a``, and so do the per-vertex steps that follow it in the same round.
+    """
     p = pairs.where(F.col("a") != F.col("b"))
-    return p.unionByName(p.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = p.select(F.explode(F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+    return both.select("e.a", "e.b").repartition("a").dropDuplicates(["a", "b"])
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -34,9 +42,10 @@ def _small_star(e: DataFrame) -> DataFrame:
     # Every vertex u links itself and its smaller neighbours to the smallest of them.
     smaller = e.where(F.col("b") < F.col("a"))
     m = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    linked = smaller.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    centre = m.select("a", F.col("m").alias("b"))
-    return _undirected(linked.unionByName(centre))
+    linked = smaller.join(m, "a").select(
+        F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+                          F.struct(F.col("a").alias("a"), F.col("m").alias("b")))).alias("e"))
+    return _undirected(linked.select("e.a", "e.b"))
 
 
 def _is_star_forest(e: DataFrame) -> bool:
