@@ -220,6 +220,17 @@ def rank_models_in_bins(listings: DataFrame, ratio: float = ENGINE_RATIO) -> Dat
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def attach_top_model(stats: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Join per-cell statistics to the rank-1 row of each cell's ranking.
+
+    ``stats`` comes from :func:`engine_bin_stats`, ``ranked`` from
+    :func:`top_models_per_bin` or :func:`rank_models_in_bins`; the result has
+    the columns of the engine report.  Both sides hold one row per cell.
+    """
+    top = ranked.where(F.col("rank") == 1).select(*CELL, F.col("model_name").alias("top_model"))
+    return stats.join(top, CELL).select(*CELL, "avg_price", "max_horsepower", "top_model")
+
+
 def engine_report_diff(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Cells where two engine reports disagree (missing cell, price, power or model).
 

@@ -85,10 +85,14 @@ def flatten_make_report(report: DataFrame) -> DataFrame:
                   .select("make_name", "m.model_name", *[f"m.{c}" for c in _STAT_COLUMNS]))
 
 
+def restrict_to_makes(stats: DataFrame, makes: DataFrame) -> DataFrame:
+    """Report rows whose make occurs in ``makes`` (a semi-join: no row is repeated)."""
+    return stats.join(makes.select("make_name"), "make_name", "left_semi")
+
+
 def registered_make_stats(stats: DataFrame, makes: DataFrame) -> DataFrame:
     """Model statistics of makes found in the make registry (by name form)."""
-    registered = makes.select(normalize_name("make_name").alias("make_name"))
-    return stats.join(registered, "make_name", "left_semi")
+    return restrict_to_makes(stats, makes.select(normalize_name("make_name").alias("make_name")))
 
 
 def top_models_per_make(stats: DataFrame, k: int = 3) -> DataFrame:

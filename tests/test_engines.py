@@ -156,3 +156,20 @@ def test_top_one_per_cell_is_the_sql_top_model(spark, sf01, tmp_path):
     top1 = {(r.bin_hp, r.bin_disp): r.model_name
             for r in engines.top_models_per_bin(store, k=1).collect()}
     assert top1 == sql
+
+
+def test_bin_stats_with_top_rank_equal_the_sql_report(spark, sf01):
+    store = spark.read.parquet(f"{sf01}/listing_store.parquet")
+    catalog.register_external_table(spark, "store_attach", f"{sf01}/listing_store.parquet")
+    joined = engines.attach_top_model(engines.engine_bin_stats(store),
+                                      engines.top_models_per_bin(store, k=1))
+    sql = engines.engine_groups_sql(spark, "store_attach")
+    assert joined.exceptAll(sql).count() == 0 and sql.exceptAll(joined).count() == 0
+
+
+def test_restrict_to_makes_never_repeats_rows(spark, sf01):
+    from carlake.operators import models
+    store = spark.read.parquet(f"{sf01}/listing_store.parquet")
+    stats = models.model_stats(store)
+    makes = store.select("make_name").union(store.select("make_name"))
+    assert models.restrict_to_makes(stats, makes).count() == stats.count()
