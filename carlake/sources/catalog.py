@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Remove a table registration if present; the files of an external table stay."""
+    """Remove an external table's registration if present; its files stay.
+
+    A managed table owns its files, and dropping it would delete them, so a
+    managed table of that name is refused rather than dropped.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
 def register_external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``path``; return it.
 
-    Any earlier registration of the name is dropped first (keeping its
-    files).  Partitioned folders get their partitions recovered, so a table
+    Any earlier external registration of the name is dropped first (keeping
+    its files); a managed table of that name is left alone and the call
+    fails.  Partitioned folders get their partitions recovered, so a table
     over a year-partitioned store is not empty.
     """
     drop_table(spark, name)
