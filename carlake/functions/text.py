@@ -8,6 +8,8 @@ lower-casing, so characters whose lower-case form is ASCII (such as the
 Kelvin sign) are still deleted.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,24 +34,26 @@ _ASCII_DELETED_FROM_TEXT = _ASCII_DELETED_FROM_NAMES.replace("_", "")
 _NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 
 
-def _delete_outside(c: Column, ascii_deleted: str) -> Column:
-    # Same result as regexp_replace(c, NAME/TEXT_DELETE_PATTERN, ''), about three
-    # times faster on long texts: ASCII characters are dropped by translate, and
-    # the regular expression only runs on values holding non-ASCII characters
-    # (their byte length differs from their character length).
-    kept_ascii = F.translate(c, ascii_deleted, "")
-    return F.when(F.octet_length(c) == F.length(c), kept_ascii) \
-            .otherwise(F.regexp_replace(kept_ascii, _NON_ASCII_PATTERN, ""))
+def _delete_and_lower(c: Column, ascii_deleted: str) -> Column:
+    # Same result as lower(regexp_replace(c, NAME/TEXT_DELETE_PATTERN, '')), and
+    # several times faster on long texts.  One translate lower-cases A-Z and
+    # drops the deleted ASCII characters (lower-casing after deletion only
+    # ever touches ASCII letters, since everything else is gone); a regular
+    # expression then removes non-ASCII characters, and only runs on values
+    # that hold some (their byte length differs from their character length).
+    kept = F.translate(c, string.ascii_uppercase + ascii_deleted, string.ascii_lowercase)
+    return F.when(F.octet_length(c) == F.length(c), kept) \
+            .otherwise(F.regexp_replace(kept, _NON_ASCII_PATTERN, ""))
 
 
 def normalize_name(c) -> Column:
     """Name form used for city, make and model: delete, then lower-case."""
-    return F.lower(_delete_outside(_col(c), _ASCII_DELETED_FROM_NAMES))
+    return _delete_and_lower(_col(c), _ASCII_DELETED_FROM_NAMES)
 
 
 def normalize_text(c) -> Column:
     """Free-text form used for the description: as names, keeping underscores."""
-    return F.lower(_delete_outside(_col(c), _ASCII_DELETED_FROM_TEXT))
+    return _delete_and_lower(_col(c), _ASCII_DELETED_FROM_TEXT)
 
 
 def truncate_text(c, width: int) -> Column:

@@ -42,6 +42,8 @@ from carlake.functions import (
     within_ratio,
 )
 
+from carlake.operators.joins import broadcast_if_small
+
 CELL = ["bin_hp", "bin_disp"]
 
 
@@ -161,12 +163,13 @@ def engine_bin_stats(listings: DataFrame, ratio: float = ENGINE_RATIO) -> DataFr
 def most_powerful_listings(listings: DataFrame, ratio: float = ENGINE_RATIO) -> DataFrame:
     """Every accepted row reaching its cell's top power (ties and repeats kept).
 
-    The per-cell maxima are few (bounded by the grid); they are joined back
-    to the rows on cell and power, which adaptive execution can broadcast
-    or split when a cell is skewed.
+    The per-cell maxima are few (bounded by the grid); they are measured and
+    broadcast to the rows when they fit the broadcast threshold, otherwise
+    joined back by a shuffled join that adaptive execution splits when a
+    cell is skewed.
     """
     rows = _sql_rows(listings, ratio)
-    tops = rows.groupBy(*CELL).agg(F.max("horsepower").alias("horsepower"))
+    tops = broadcast_if_small(rows.groupBy(*CELL).agg(F.max("horsepower").alias("horsepower")))
     return (rows.join(tops, [*CELL, "horsepower"], "left_semi")
                 .select(*CELL, "model_name", "horsepower", "price"))
 

@@ -77,3 +77,16 @@ def test_top_model_is_hash_aggregated_before_the_winner(tables):
     plan = plan_of(engines.engine_groups(tables[1]))
     assert "HashAggregate" in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from carlake.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    assert "broadcast" in str(broadcast_if_small(small)._jdf.queryExecution().logical()).lower()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256")
+    try:
+        big = broadcast_if_small(spark.range(1000))
+        assert "broadcast" not in str(big._jdf.queryExecution().logical()).lower()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
