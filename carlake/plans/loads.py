@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from carlake.functions import parse_int
 from carlake.operators.cleaning import clean_listings
+from carlake.operators.joins import broadcast_if_small
 from carlake.operators.quality import available_years
 from carlake.plans.workspace import new_run_dir, remove_run_dir
 from carlake.schema import CLEANED_COLUMNS
@@ -116,13 +117,23 @@ def merge_listings(source: DataFrame, path: str) -> None:
     :func:`carlake.operators.cleaning.clean_listings`.
     """
     spark = source.sparkSession
-    source = source.select(*CLEANED_COLUMNS)
-    touched_years = source.select("year").distinct()
-    target = read_cleaned(spark, path).join(touched_years, "year", "left_semi")
-    merged = anti_join_on_listing_key(target, source).unionByName(source)
-    # Dynamic partition overwrite writes the new files aside and swaps the
-    # touched partitions in at commit, after every task has read the old ones.
-    write_by_year(merged, path, mode="overwrite")
+    # The source is read three times below (its years, its keys, its rows);
+    # staging it once keeps an expensive source plan, such as a cleaning,
+    # from running three times.
+    stage = new_run_dir(spark, "merge-source")
+    source.select(*CLEANED_COLUMNS).write.mode("overwrite").parquet(stage)
+    try:
+        staged = spark.read.parquet(stage).select(*CLEANED_COLUMNS)
+        # The touched years are few; broadcast, they also prune the target's
+        # year partitions at scan time.
+        touched_years = broadcast_if_small(staged.select("year").distinct())
+        target = read_cleaned(spark, path).join(touched_years, "year", "left_semi")
+        merged = anti_join_on_listing_key(target, staged).unionByName(staged)
+        # Dynamic partition overwrite writes the new files aside and swaps the
+        # touched partitions in at commit, after every task has read the old ones.
+        write_by_year(merged, path, mode="overwrite")
+    finally:
+        remove_run_dir(spark, stage)
 
 
 def anti_join_on_listing_key(target: DataFrame, source: DataFrame) -> DataFrame:
