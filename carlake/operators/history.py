@@ -3,7 +3,9 @@
 * :func:`listing_price_changes` - how a re-scraped listing's asking price and
   days on market moved between its first and last landing;
 * :func:`dealer_inventory` - listings, vehicles, makes and prices per dealer;
-* :func:`make_registry_coverage` - listed makes against the registry of makes.
+* :func:`make_registry_coverage` - listed makes against the registry of makes;
+* :func:`late_listings` - per landing month, rows whose listing date lies
+  more than a year before they landed.
 
 Dealers are heavily skewed (a few dealers appear everywhere); every report is
 a grouped aggregation with map-side partial aggregation, and distinct counts
@@ -82,3 +84,22 @@ def make_registry_coverage(raw: DataFrame, makes: DataFrame) -> DataFrame:
                          F.coalesce("registry_entries", F.lit(0)).cast("long")
                           .alias("registry_entries"),
                          status.alias("status"))
+
+
+# A listing is late when it was listed more than this many days before it landed.
+LATE_AFTER_DAYS = 365
+
+
+def late_listings(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing month: rows, rows listed more than ``days`` days before landing,
+    rows whose ``listed_date`` is not a ``yyyy-MM-dd`` date, and the late share."""
+    listed = F.try_to_date(F.col("listed_date"), "yyyy-MM-dd")
+    landed = F.to_date("ingested_at")
+    rows = raw.select(F.trunc(landed, "month").alias("landing_month"),
+                      listed.alias("listed"), landed.alias("landed"))
+    late = F.datediff(F.col("landed"), F.col("listed")) > F.lit(days)
+    return (rows.groupBy("landing_month")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(late, 1)).alias("late_rows"),
+                 F.count(F.when(F.col("listed").isNull(), 1)).alias("undated_rows"))
+            .withColumn("late_share", F.col("late_rows") / F.col("rows")))

@@ -367,3 +367,7 @@ def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def make_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.make_registry_coverage(_raw(spark, data_dir),
                                           read_table(spark, data_dir, "car_makes"))
+
+
+def late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_listings(_raw(spark, data_dir))

@@ -49,3 +49,15 @@ def test_registry_coverage_statuses(spark):
            for r in history.make_registry_coverage(raw, makes).collect()}
     assert got == {"veltorra": (1, 1, "both"), "nowhere": (1, 0, "listed_only"),
                    "velt orra": (0, 1, "registered_only"), "vantor": (0, 1, "registered_only")}
+
+
+def test_late_listings_per_landing_month(spark):
+    raw = raw_listings(spark, [
+        {"listed_date": "2020-03-01", "ingested_at": datetime(2020, 3, 5)},
+        {"listed_date": "2018-03-01", "ingested_at": datetime(2020, 3, 9)},
+        {"listed_date": "n/a", "ingested_at": datetime(2020, 3, 20)},
+        {"listed_date": "2019-04-01", "ingested_at": datetime(2020, 4, 2)},
+    ])
+    got = {r.landing_month.month: (r.rows, r.late_rows, r.undated_rows, r.late_share)
+           for r in history.late_listings(raw).collect()}
+    assert got == {3: (3, 1, 1, 1 / 3), 4: (1, 1, 0, 1.0)}
