@@ -113,35 +113,43 @@ def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model report
 
 def model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, price range, mean price and sorted years per make and model of the stored table."""
     return models.model_stats(_store(spark, data_dir))
 
 
 def make_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model report nested per make, models ordered by name."""
     return models.make_report(models.model_stats(_store(spark, data_dir)))
 
 
 def registered_make_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model report restricted to makes found in the registry of makes."""
     return models.registered_make_stats(models.model_stats(_store(spark, data_dir)),
                                         read_table(spark, data_dir, "car_makes"))
 
 
 def top_models_per_make(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The most-listed models of each make, ranked by the model report's counts."""
     return models.top_models_per_make(models.model_stats(_store(spark, data_dir)), k)
 
 
 def make_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make-level rollup of the model report, each listing weighted once."""
     return models.make_price_summary(_store(spark, data_dir))
 
 
 def distinct_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct makes among complete stored rows."""
     return models.distinct_makes(_store(spark, data_dir))
 
 
 def valid_make_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose make is lower-case words joined by single blanks or hyphens."""
     return models.valid_make_listings(_store(spark, data_dir))
 
 
 def model_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per make, model and parsed year, over the groups the model report keeps."""
     return models.model_year_counts(_store(spark, data_dir))
 
 
@@ -171,6 +179,7 @@ def register_listing_table(spark: SparkSession, data_dir: str,
 
 
 def engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid engine report of the stored table: mean price, top power, top model per cell."""
     return engines.engine_groups(_store(spark, data_dir))
 
 
@@ -181,26 +190,32 @@ def engine_groups_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distinct engine, the stored listings within ten percent on both figures."""
     return engines.similar_engines(_store(spark, data_dir))
 
 
 def most_powerful_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows reaching their cell's top power in the SQL report's cells."""
     return engines.most_powerful_listings(_store(spark, data_dir))
 
 
 def rank_models_in_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted stored row ranked within its cell by power, then model."""
     return engines.rank_models_in_bins(_store(spark, data_dir))
 
 
 def top_models_per_bin(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most powerful accepted stored rows of each cell."""
     return engines.top_models_per_bin(_store(spark, data_dir), k)
 
 
 def assign_engine_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with a positive engine and their power and displacement cells."""
     return engines.assign_engine_bins(_store(spark, data_dir))
 
 
 def engine_bin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell of the SQL report: listings, mean whole-dollar price, top power."""
     return engines.engine_bin_stats(_store(spark, data_dir))
 
 
@@ -216,20 +231,24 @@ def raw_engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engine_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitive clusters of engines linked by the ten-percent rule."""
     return clusters.engine_similarity_clusters(_store(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct integer model years of the raw listings."""
     return quality.available_years(_raw(spark, data_dir))
 
 
 def load_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model year: raw rows, rows a load writes, duplicates it drops."""
     return quality.load_counts_by_year(_raw(spark, data_dir))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years found, years loaded and rows written by a full load of the raw listings."""
     return quality.ingest_summary(_raw(spark, data_dir))
 
 
@@ -241,22 +260,27 @@ def quarantine_invalid_listings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unparsable values per raw column that cleaning uses."""
     return quality.listing_quality_report(_raw(spark, data_dir))
 
 
 def duplicate_vin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ``(year, vin)`` pairs on two or more rows and how they repeat."""
     return quality.duplicate_vin_report(_raw(spark, data_dir))
 
 
 def cross_year_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw VINs carried under two or more model years."""
     return quality.cross_year_vins(_raw(spark, data_dir))
 
 
 def make_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw make spellings that the name form merges."""
     return quality.make_name_variants(_raw(spark, data_dir))
 
 
 def cleaned_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row validation of the stored cleaned table."""
     return quality.cleaned_table_check(_store(spark, data_dir))
 
 
@@ -281,26 +305,32 @@ def sample_listings(spark: SparkSession, data_dir: str, fraction: float = 0.25)
 
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and model-report groups a keyed sample keeps at several fractions."""
     return sampling.sample_coverage(_store(spark, data_dir))
 
 
 def approx_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per make and model estimated from a ten-percent keyed sample."""
     return sampling.approx_model_counts(_store(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns and data files of the stored table."""
     return profiling.table_profile(_store(spark, data_dir))
 
 
 def approx_distinct_vins_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per make of the stored table."""
     return estimates.approx_distinct_vins_per_make(_store(spark, data_dir))
 
 
 def approx_model_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per make and model."""
     return estimates.approx_model_price_quantiles(_store(spark, data_dir))
 
 
 def price_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per make, the least-squares line of price against horsepower."""
     return estimates.price_power_fit(_store(spark, data_dir))
 
 
@@ -324,6 +354,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-year load counts kept by streaming queries over landed raw rows."""
     run = new_run_dir(spark, "stream-load-counts")
     _await(listing_streams.start_load_counts(
         _stream_of(spark, data_dir, "car_listings"), f"{run}/rows", f"{run}/keys",
@@ -332,6 +363,7 @@ def stream_load_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model report kept current by a streaming query over landed stored rows."""
     run = new_run_dir(spark, "stream-model-stats")
     _await(listing_streams.start_model_stats(
         _stream_of(spark, data_dir, "listing_store"), f"{run}/report", f"{run}/checkpoint"))
@@ -339,6 +371,7 @@ def stream_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_engine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid engine report kept current by a streaming query."""
     run = new_run_dir(spark, "stream-engine-groups")
     _await(listing_streams.start_engine_groups(
         _stream_of(spark, data_dir, "listing_store"), f"{run}/report", f"{run}/checkpoint"))
@@ -357,17 +390,21 @@ def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- histories and dealers
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last price and days on market of raw listings landed more than once."""
     return history.listing_price_changes(_raw(spark, data_dir))
 
 
 def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, listings, vehicles, makes and mean price per dealer of the raw listings."""
     return history.dealer_inventory(_raw(spark, data_dir))
 
 
 def make_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed makes against the registry of makes, by name form."""
     return history.make_registry_coverage(_raw(spark, data_dir),
                                           read_table(spark, data_dir, "car_makes"))
 
 
 def late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing month, raw rows listed more than a year before they landed."""
     return history.late_listings(_raw(spark, data_dir))
