@@ -94,14 +94,23 @@ def filter_make(raw: DataFrame, text: str) -> DataFrame:
     return raw.where(F.col("make_name").like(f"%{text}%"))
 
 
+# Long free-text columns break survivor ties by a 64-bit hash of their value
+# rather than by the text itself: the choice stays repeatable, and a report
+# that does not output the text no longer shuffles it, since the hash is
+# computed before the shuffle.
+HASHED_TIE_COLUMNS = ("description",)
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str],
                   prefer: Sequence[Column] = ()) -> DataFrame:
     """One row per distinct ``keys`` (nulls equal), each an unchanged input row.
 
     ``prefer`` lists sort expressions that pick the survivor; the other
-    columns follow in ascending order, so the choice is repeatable.
+    columns follow in ascending order (long texts by their hash), so the
+    choice is repeatable.
     """
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    rest = [(F.xxhash64(c) if c in HASHED_TIE_COLUMNS else F.col(c)).asc_nulls_last()
+            for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*prefer, *rest)
     return (df.withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") == 1)
