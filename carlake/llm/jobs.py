@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import mixing, sharding, syncmers
+from carlake.llm import decontamination, language, licenses, mixing, near_duplicates, page_text, repeated_text, sharding, syncmers, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,63 @@ def shard_by_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.interleave(sized.withColumn("text", F.col("text").cast("string"))).select(
         "doc.doc_id", "doc.size", F.col("doc.text").cast("long").alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _remainder(n: int) -> Column:
+    """Splits documents for learning and holding out, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    filters = language.learn_filters(docs.where(_remainder(4) != 2).select("text", "lang"))
+    return language.identify(docs.select("doc_id", "text"), filters).select(
+        "doc.doc_id", "lang_pred", "score", "known").withColumn(
+        "held_out", _remainder(4) == 2).select("doc_id", "held_out", "lang_pred", "score", "known")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.score_texts(docs, model).select("doc.doc_id", "score", "worst").select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst")
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edit distance and place."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, _table(spark, data_dir, "benchmark"))
+    return found.select("doc.doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, data_dir, "pages")).select(
+        "page.page_id", "page.url", F.col("main").alias("text"), F.length("main").cast("long").alias("n_chars"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, by shingles of four words."""
+    groups = near_duplicates.group_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without stretches of 400 bytes that repeat anywhere."""
+    found = repeated_text.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc.doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("runs").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,11 +10,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carlake.llm import mixing, sharding
+from carlake.llm import decontamination, language, mixing, near_duplicates, sharding
 from carlake.plans.workspace import new_run_dir
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language; fill in a missing ``lang``."""
+    filters = language.learn_filters(docs.select("text", "lang"))
+    known = language.identify(docs, filters).where(F.col("lang_pred") != language.UNKNOWN)
+    return known.withColumn("doc", F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))).select("doc.*")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the ``benchmark`` table."""
+    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin the documents of each source to its target weight."""
     return mixing.mix_documents(docs)
@@ -26,6 +44,9 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("identify_language", keep_known_languages),
+    ("drop_near_duplicates", drop_near_duplicates),
+    ("decontaminate", decontaminate),
     ("mix_sources", mix_sources),
     ("shard", shard),
 ]
