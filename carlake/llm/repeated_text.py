@@ -37,16 +37,15 @@ SHORT = 16
 
 
 def _smallest(values: np.ndarray, window: int) -> np.ndarray:
-    """For each full window of ``values`` the place of its first smallest one."""
-    # Minima of windows of a power of two, doubled step by step; two of them cover
-    # the window.  Places travel along, and equal values keep the earlier one.
-    best, width = np.arange(len(values)), 1
+    """For each full window of ``values`` the place of its first smallest one, by the upper half."""
+    # The place fills the lower half, so that one minimum finds both.  Minima of
+    # windows of a power of two are doubled step by step; two cover the window.
+    low = np.uint64(0xFFFFFFFF)
+    best, width = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
     while 2 * width <= window:
-        a, b = best[:-width], best[width:]
-        best, width = np.where(values[b] < values[a], b, a), 2 * width
+        best, width = np.minimum(best[:-width], best[width:]), 2 * width
     count = len(values) - window + 1
-    a, b = best[:count], best[window - width:window - width + count]
-    return np.where(values[b] < values[a], b, a)
+    return (np.minimum(best[:count], best[window - width:][:count]) & low).astype(np.int64)
 
 
 def spans_of(data: bytes, length: int) -> dict[str, np.ndarray]:
@@ -79,22 +78,24 @@ def spans_of(data: bytes, length: int) -> dict[str, np.ndarray]:
 def _find_spans(length: int):
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, text in zip(frame["key"], frame["text"]):
-                found = spans_of(text.encode(), length)
-                if len(found["start"]):
-                    yield pd.DataFrame(found).assign(key=key)[["key", "start", "last", "core", "hull"]]
+            found = [spans_of(text.encode(), length) for text in frame["text"]]
+            keys = np.repeat(frame["key"].to_numpy(), [len(f["start"]) for f in found])
+            yield pd.DataFrame({"key": keys} | {
+                c: np.concatenate([f[c] for f in found]) for c in ("start", "last", "core", "hull")})
     return find
 
 
 def _hash_stretches(length: int):
     def hash_(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            out = []
             for key, text, spans in zip(frame["key"], frame["text"], frame["spans"]):
                 all_ = Stretches(text.encode())
                 first = np.array([s["start"] for s in spans])
                 size = np.array([s["last"] for s in spans]) - first + 1
                 at = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-                yield pd.DataFrame({"key": key, "start": at, "hash": all_.hash(at, at + length).view(np.int64)})
+                out.append((np.full(len(at), key), at, all_.hash(at, at + length).view(np.int64)))
+            yield pd.DataFrame(dict(zip(("key", "start", "hash"), map(np.concatenate, zip(*out)))))
     return hash_
 
 
