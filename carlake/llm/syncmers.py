@@ -84,12 +84,13 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     repeats, its rows pair with each row of the next id.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Both joins below read the texts from one shuffle by id; only the borrowed
-    # halves travel again.
-    lent = (texts.join(receivers(docs), "doc_id")
-            .select(F.col("to").alias("doc_id"), F.expr("left(text, to_n div 2)").alias("piece"),
+    # Both joins below read the texts from one shuffle by id, as their conditions,
+    # which let nulls pass, are the same.  Only the borrowed halves travel again.
+    to = receivers(docs).withColumnRenamed("doc_id", "of")
+    lent = (texts.join(to, F.col("doc_id").eqNullSafe(F.col("of")))
+            .select(F.col("to").alias("borrower"), F.expr("left(text, to_n div 2)").alias("piece"),
                     anchors(F.col("text")).alias("next_found")))
-    both = (texts.join(lent, "doc_id", "left").withColumn("n_chars", F.length("text").cast("long"))
+    both = (texts.join(lent, F.col("doc_id").eqNullSafe(F.col("borrower")), "left").withColumn("n_chars", F.length("text").cast("long"))
             .withColumn("edited", F.expr(
                 "left(text, int(n_chars - n_chars div 2)) || coalesce(left(piece, int(n_chars div 2)), '')")))
     return both.select("doc_id", "n_chars", "edited", anchors(F.col("text")).alias("found"),
