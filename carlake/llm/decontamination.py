@@ -84,6 +84,8 @@ class ItemSearch:
 
     def find(self, text: str | None) -> list[dict[str, int]]:
         """For each item in the text, the place that is most like it."""
+        if not self.items:
+            return []
         if self._pieces is None:
             self._pieces = self._automaton()
         text, starts = plain(text), {}

@@ -8,16 +8,16 @@ _RNG = np.random.default_rng(20240501)
 _BASE = 0x9E3779B97F4A7C15
 #: A random number for each byte value.
 _BYTES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = np.ones(1, dtype=np.uint64)
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_tables = {_BASE: np.ones(1, dtype=np.uint64), _INVERSE: np.ones(1, dtype=np.uint64)}
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the base, modulo 2**64."""
-    global _powers
-    while len(_powers) < n:
-        step = np.uint64(pow(_BASE, len(_powers), 1 << 64))
-        _powers = np.concatenate([_powers, _powers * step])
-    return _powers[:n]
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of one of the two bases, modulo 2**64."""
+    while len(_tables[base]) < n:
+        table = _tables[base]
+        _tables[base] = np.concatenate([table, table * np.uint64(pow(base, len(table), 1 << 64))])
+    return _tables[base][:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,10 +33,11 @@ class Stretches:
     def __init__(self, data: bytes | np.ndarray):
         values = _BYTES[np.frombuffer(data, dtype=np.uint8)]
         self.size = len(values)
-        # The sum weighs byte i by base**(size - i); a stretch's difference is
-        # brought to a common weight by the power of its start.
-        self._up = powers(self.size + 1)
-        self._sum = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self._up[self.size:0:-1], dtype=np.uint64)])
+        # Byte i weighs base**i; a stretch's share of the sum is brought down to
+        # start at weight 1, so that equal stretches agree wherever they stand.
+        self._down = powers(_INVERSE, self.size + 1)
+        weighed = np.cumsum(values * powers(_BASE, self.size), dtype=np.uint64)
+        self._sum = np.concatenate([np.zeros(1, np.uint64), weighed])
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sum[end] - self._sum[start]) * self._up[start] + (end - start).astype(np.uint64))
+        return mix((self._sum[end] - self._sum[start]) * self._down[start] + (end - start).astype(np.uint64))
