@@ -61,8 +61,8 @@ def parse_decimal(c, to: str = "double") -> Column:
 
 
 def parse_whole_dollars(c) -> Column:
-    """Decimal text truncated toward zero to a whole number, else null."""
-    return F.when(is_decimal_text(c), _col(c).try_cast("double").cast("long"))
+    """Decimal text truncated toward zero to a whole number, else null (also beyond a long)."""
+    return F.when(is_decimal_text(c), _col(c).try_cast("double").try_cast("long"))
 
 
 def _extract(c, pattern: str, to: str) -> Column:

@@ -337,7 +337,9 @@ def price_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return listing_streams.file_stream(spark, data_dir, glob=f"{table}.parquet")
+    # The pattern matches a table stored as one file as well as a folder of part files.
+    path = f"{data_dir}/{table}.parquet"
+    return listing_streams.file_stream(spark, f"{path}*", schema=spark.read.parquet(path).schema)
 
 
 def _await(queries) -> None:

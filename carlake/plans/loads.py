@@ -77,10 +77,18 @@ def reload_years(raw: DataFrame, path: str, years: Sequence[int]) -> None:
     """Replace the chosen model years of the cleaned table from raw rows.
 
     Only those year partitions are rewritten; other years stay as they were.
-    A chosen year without raw rows is left unchanged.  Running the reload
+    A chosen year without raw rows is empty afterwards.  Running the reload
     twice gives the same table as running it once.
     """
+    spark = raw.sparkSession
+    wanted = {int(y) for y in years}
+    found = {r["year"] for r in available_years(raw).collect()}
+    held = {int(r["year"]) for r in held_years(spark, path).where(F.col("year").isin(list(wanted))).collect()}
     write_by_year(clean_listings(raw, years=years), path, mode="overwrite")
+    # Only years with rows replace their partition; the others get an empty one.
+    nothing = read_cleaned(spark, path).drop("year").limit(0)
+    for year in sorted((wanted & held) - found):
+        spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def held_years(spark: SparkSession, path: str) -> DataFrame:

@@ -95,9 +95,11 @@ def read_csv_plain(spark: SparkSession, path: str, columns: list[str] | None = N
 
 
 def relative_path(uri, root: str):
-    """``uri`` (a file URI column) relative to the folder ``root``, else unchanged."""
+    """``uri`` (a file URI column) as a plain path relative to the folder ``root``, else whole."""
     root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
     uri = F.col(uri) if isinstance(uri, str) else uri
+    # Spark encodes blanks, percent signs and the like; a plus sign stands for itself.
+    uri = F.coalesce(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), uri)
     pos = F.locate(root_path, uri)
     start = pos + F.lit(len(root_path))
     return F.when(pos > 0, uri.substr(start, F.lit(1 << 30))).otherwise(uri)

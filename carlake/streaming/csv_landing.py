@@ -17,6 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from carlake.schema import RAW_COLUMNS
 from carlake.sources.csv import checked_reader, relative_path, split_landed
 
+# By default Spark skips files a week older than the newest one it has seen;
+# late deliveries and copies that keep their time must arrive as well.
+ANY_AGE = "36500d"
 BATCH_COLUMN = "landing_batch"
 
 
@@ -32,7 +35,7 @@ def start_csv_landing(spark: SparkSession, drop_dir: str, landed_path: str,
     default); every file's header is checked against them.
     """
     reader = checked_reader(spark.readStream, list(columns or RAW_COLUMNS)) \
-        .option("recursiveFileLookup", "true")
+        .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.csv(drop_dir).withColumn(

@@ -36,6 +36,7 @@ from carlake.operators.engines import CELL, accepted_for_grid, with_cells
 from carlake.operators.models import REPORT_KEYS, kept_group, parsed_report_rows
 from carlake.plans.loads import merge_listings
 from carlake.schema import CLEANED_COLUMNS
+from carlake.streaming.csv_landing import ANY_AGE
 
 
 def file_stream(spark: SparkSession, folder: str, schema=None, glob: str | None = None,
@@ -50,7 +51,7 @@ def file_stream(spark: SparkSession, folder: str, schema=None, glob: str | None
         if glob:
             batch = batch.option("pathGlobFilter", glob)
         schema = batch.parquet(folder).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -141,3 +141,11 @@ def test_stages_are_removed_and_foreign_folders_refused(spark, scratch_dir):
     with pytest.raises(ValueError):
         remove_run_dir(spark, src)
     assert os.path.exists(os.path.join(src, "x.csv"))
+
+
+def test_reloaded_year_without_rows_is_empty_afterwards(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    rows = [{"vin": f"V{i}", "year": y, "make_name": "Velt"} for i, y in enumerate(["2017", "2018", "2018"])]
+    loads.load_listings(raw_listings(spark, rows), path)
+    loads.reload_years(raw_listings(spark, rows[:1]), path, [2018])
+    assert [(r.vin, int(r.year)) for r in read_cleaned(spark, path).collect()] == [("V0", 2017)]

@@ -103,3 +103,22 @@ def test_csv_landing_lands_each_file_once(spark, scratch_dir):
     got = sorted((r.vin, r.source_file) for r in csv_landing.read_landed(spark, landed).collect())
     assert got == [("V0", "d0/f.csv"), ("V1", "d1/f.csv"), ("V2", "d2/f.csv")]
     assert spark.read.parquet(q).count() == 3
+
+
+def test_late_files_arrive_whatever_their_age(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+
+    def run():
+        stream = streams.file_stream(spark, folder, schema="n long")
+        stream.writeStream.option("checkpointLocation", out + "-state").trigger(availableNow=True) \
+            .format("parquet").start(out).awaitTermination()
+
+    for n in range(3):
+        spark.range(n, n + 1, numPartitions=1).toDF("n").write.mode("append").parquet(folder)
+        if n == 2:
+            seen = {r.n: r.f for r in spark.read.parquet(folder).select("n", F.input_file_name().alias("f")).collect()}
+            late = seen[2].removeprefix("file://")
+            age = os.path.getmtime(late) - 30 * 86400
+            os.utime(late, (age, age))
+        run()
+    assert sorted(r.n for r in spark.read.parquet(out).collect()) == [0, 1, 2]
