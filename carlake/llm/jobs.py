@@ -62,9 +62,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
     model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
-    return toxicity.score_texts(docs, model).select("doc.doc_id", "score", "worst").select(
+    return toxicity.score_texts(docs, model).select("doc.doc_id", "score", "worst", "insults").select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst")
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst", "insults")
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ word's triples, the trained machine folds into one weight per triple.
 Training needs no marks on single words.  The sentences of labelled texts are
 split into words and stems; those that stand in toxic texts far more often than
 chance allows are the positive examples, frequent, random and hard strings of
-other texts the negative ones.  A text scores as high as its worst word, turned
-into a probability by a logistic curve.
+other texts the negative ones.
+
+A single word that resembles an insult may stand in any long text by chance, while
+toxic texts hold several.  So a text's probability comes from three measures, its
+worst word, its number of insulting words and its length, through a logistic curve.
 """
 
 from __future__ import annotations
@@ -74,21 +77,27 @@ def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class ToxicityModel:
-    """One weight per triple, an offset, and the logistic curve for whole texts."""
+    """One weight per triple, an offset, and the logistic curve for whole texts.
+
+    The curve has a constant and a factor for each of a text's measures.
+    """
 
-    def __init__(self, weights: np.ndarray, offset: float, slope: float = 4.0, middle: float = 0.0):
-        self.weights, self.offset, self.slope, self.middle = weights, offset, slope, middle
+    def __init__(self, weights: np.ndarray, offset: float, curve: tuple[float, ...] = (0.0, 4.0, 0.0, 0.0)):
+        self.weights, self.offset, self.curve = weights, offset, curve
         self._known: dict[str, float] = {}
 
     def __reduce__(self):
-        return ToxicityModel, (self.weights, self.offset, self.slope, self.middle)
+        return ToxicityModel, (self.weights, self.offset, self.curve)
 
     def score_words(self, words: list[str]) -> np.ndarray:
         owner, code, weight = _triples(words)
         return np.bincount(owner, weight * self.weights[code], minlength=len(words)) + self.offset
 
-    def worst_words(self, texts: list[str | None]) -> np.ndarray:
-        """The highest word score of each text; -1 without words."""
+    def measure(self, texts: list[str | None]) -> np.ndarray:
+        """For each text its highest word score, and its numbers of insulting and of all distinct words.
+
+        Without words the highest score is -1.
+        """
         per_text = [words_of(t or "") for t in texts]
         if len(self._known) > _CACHED:
             self._known.clear()
@@ -97,11 +106,19 @@ class ToxicityModel:
             part = new[i:i + 20_000]
             scores = np.maximum(self.score_words(part), self.score_words([w[:STEM] for w in part]))
             self._known.update(zip(part, scores.tolist()))
-        known = self._known
-        return np.array([max([known[w] for w in words], default=-1.0) for words in per_text])
+        out = np.zeros((len(texts), 3))
+        for i, words in enumerate(per_text):
+            scores = [self._known[w] for w in words]
+            out[i] = max(scores, default=-1.0), sum(x > 0 for x in scores), len(scores)
+        return out
 
-    def probabilities(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (worst - self.middle), -30, 30)))
+    def probabilities(self, measures: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(_curve_terms(measures) @ np.array(self.curve), -30, 30)))
+
+
+def _curve_terms(measures: np.ndarray) -> np.ndarray:
+    worst, insults, words = measures.T
+    return np.column_stack([np.ones(len(worst)), worst, np.log1p(insults), np.log(words + 20)])
 
 
 def _train_words(positive: list[str], negative: list[str], landmarks: int, seed: int) -> ToxicityModel:
@@ -164,22 +181,29 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_words: int =
     scored = score_texts(clean.select(F.col("string").alias("text")), model)
     worst = _first(scored.select(F.col("doc.text").alias("string"), "worst"), F.desc("worst"), max_words)
     model = _train_words(insults, sorted({*usual, *worst}), landmarks, seed)
-    seen = score_texts(rows, model).select("doc.toxic", "worst").toPandas()
+    seen = score_texts(rows, model).select("doc.toxic", "worst", "insults", "words").toPandas()
     return _fit_curve(model, seen)
 
 
 def _string_counts(rows: DataFrame, rate: float) -> DataFrame:
-    """How many toxic and other texts hold each word or stem, and the evidence for an insult.
+    """How many toxic and other sentences hold each word or stem, and the evidence for an insult.
+
+    Near copies of a text repeat its sentences, and a rare word in all of them is
+    no insult for that.  So the toxic ones count by their effective number: the
+    squared sum of their frequencies by the sum of their squares.
 
     The evidence is the log-likelihood gain of the string's own share of toxic
-    texts over ``rate``; 0 where that share isn't higher.
+    sentences over ``rate``; 0 where that share isn't higher.
     """
-    sentences = rows.select("text", "toxic", F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n")).alias("part"))
+    sentences = rows.select("toxic", F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n")).alias("part")).groupBy(
+        "part").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine"))
     words = F.transform(F.split("part", r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}]", ""))
-    strings = sentences.select(F.xxhash64("text").alias("of"), "toxic", F.explode(F.array_distinct(
+    strings = sentences.select("bad", "fine", F.explode(F.array_distinct(
         F.concat(words, F.transform(words, lambda w: F.left(w, F.lit(STEM)))))).alias("string"))
-    counts = (strings.where(F.length("string") > 1).distinct().groupBy("string")
-              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine")))
+
+    effective = F.try_divide(F.pow(F.sum("bad"), F.lit(2)), F.sum(F.pow("bad", F.lit(2))))
+    counts = strings.where(F.length("string") > 1).groupBy("string").agg(
+        F.coalesce(effective, F.lit(0.0)).alias("bad"), F.count_if(F.col("fine") > 0).alias("fine"))
     share = F.col("bad") / (F.col("bad") + F.col("fine"))
     gain = (F.col("bad") * F.log(share / rate)
             + F.when(F.col("fine") > 0, F.col("fine") * F.log((1 - share) / (1 - rate))).otherwise(0.0))
@@ -191,32 +215,33 @@ def _first(strings: DataFrame, order: Column, n: int) -> list[str]:
 
 
 def _fit_curve(model: ToxicityModel, seen: pd.DataFrame) -> ToxicityModel:
-    """Fit the logistic curve to the texts' worst words, both classes weighing alike."""
-    x, y = seen["worst"].to_numpy(), seen["toxic"].to_numpy()
-    if len(set(y)) < 2:
-        return model
+    """Fit the logistic curve to the texts' measures by Newton's method, both classes weighing alike."""
+    x, y = _curve_terms(seen[["worst", "insults", "words"]].to_numpy(float)), seen["toxic"].to_numpy()
     each = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    slope, shift = 4.0, 0.0
-    for _ in range(4000):
-        wrong = (1 / (1 + np.exp(-np.clip(slope * x + shift, -30, 30))) - y) * each
-        slope, shift = slope - 4 * (wrong @ x), shift - 4 * wrong.sum()
-    slope = max(slope, 0.1)
-    return ToxicityModel(model.weights, model.offset, slope, -shift / slope)
+    curve, ridge = np.zeros(x.shape[1]), 1e-3 * np.diag([0.0, 1.0, 1.0, 1.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
+        bend = (x * (each * p * (1 - p))[:, None]).T @ x + ridge + 1e-9 * np.eye(len(curve))
+        curve = curve - np.linalg.solve(bend, x.T @ ((p - y) * each) + ridge @ curve)
+    return ToxicityModel(model.weights, model.offset, tuple(curve.tolist()))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row as struct ``doc`` with ``worst`` (its worst word's margin) and ``score`` (0 to 1).
+    """Each row as struct ``doc`` with ``worst`` (its worst word's margin), ``insults`` and ``words``
+    (numbers of distinct insulting words and of all) and ``score`` (0 to 1).
 
-    Null, empty and wordless texts get the margin -1.
+    Null, empty and wordless texts get the margin -1 and no words.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<worst: double, score: double>")
+    @F.arrow_udf("struct<worst: double, insults: long, words: long, score: double>")
     def score(text: pa.Array) -> pa.Array:
-        worst = shared.value.worst_words(text.to_pylist())
+        found = shared.value.measure(text.to_pylist())
+        worst, insults, words = found.T
         return pa.StructArray.from_arrays(
-            [pa.array(worst), pa.array(shared.value.probabilities(worst))], ["worst", "score"])
+            [pa.array(worst), pa.array(insults.astype(np.int64)), pa.array(words.astype(np.int64)),
+             pa.array(shared.value.probabilities(found))], ["worst", "insults", "words", "score"])
 
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    return docs.select(doc, score("text").alias("found")).select("doc", "found.worst", "found.score")
+    return docs.select(doc, score("text").alias("found")).select("doc", "found.*")

@@ -29,7 +29,7 @@ def test_insults_with_other_letters_in_between(spark):
     labelled = documents(spark, rows).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
     model = toxicity.learn_toxicity(labelled)
     fresh = [prose(1, 50), "such a Blorgface", "a b-l-o-r-g-f-a-c-e", "a blorxgface", "a b l o r g f a c e", "", None]
-    score = model.probabilities(model.worst_words(fresh))
+    score = model.probabilities(model.measure(fresh))
     assert score[0] < 0.5 and (score[1:5] > 0.5).all() and (score[5:] < 0.5).all()
     assert toxicity.score_texts(odd_documents(spark), model).count() == 12
-    assert toxicity.learn_toxicity(labelled.limit(0)).probabilities(model.worst_words([""]))[0] < 0.5
+    assert toxicity.learn_toxicity(labelled.limit(0)).probabilities(model.measure([""]))[0] < 0.5
