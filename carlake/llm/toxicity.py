@@ -25,7 +25,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlake.llm.shipping import ship_package
@@ -189,21 +189,28 @@ def _string_counts(rows: DataFrame, rate: float) -> DataFrame:
     """How many toxic and other sentences hold each word or stem, and the evidence for an insult.
 
     Near copies of a text repeat its sentences, and a rare word in all of them is
-    no insult for that.  So the toxic ones count by their effective number: the
-    squared sum of their frequencies by the sum of their squares.
+    no insult for that.  So a sentence of toxic texts counts once, however many
+    share it, and for less if most of the other sentences there are shared too:
+    each text adds at most its own worth, the median over its sentences of one by
+    the number of toxic texts that hold them.
 
     The evidence is the log-likelihood gain of the string's own share of toxic
     sentences over ``rate``; 0 where that share isn't higher.
     """
-    sentences = rows.select("toxic", F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n")).alias("part")).groupBy(
-        "part").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("fine"))
+    parts = rows.select("toxic", F.xxhash64("text").alias("id"), F.explode(F.array_distinct(
+        F.split(F.lower("text"), r"(?<=[.!?])\s+|\n"))).alias("part"))
+    toxic = parts.where("toxic = 1")
+    shared = toxic.join(toxic.groupBy("part").agg((1 / F.count(F.lit(1))).alias("share")), "part")
+    worth = F.median("share").over(Window.partitionBy("id"))
+    bad = shared.select("part", F.least("share", worth).alias("bad"), F.lit(0).alias("fine"))
+    fine = parts.where("toxic = 0").select("part", F.lit(0.0).alias("bad"), F.lit(1).alias("fine"))
+    sentences = bad.union(fine).groupBy("part").agg(F.sum("bad").alias("bad"), F.max("fine").alias("fine"))
     words = F.transform(F.split("part", r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}]", ""))
     strings = sentences.select("bad", "fine", F.explode(F.array_distinct(
         F.concat(words, F.transform(words, lambda w: F.left(w, F.lit(STEM)))))).alias("string"))
 
-    effective = F.try_divide(F.pow(F.sum("bad"), F.lit(2)), F.sum(F.pow("bad", F.lit(2))))
     counts = strings.where(F.length("string") > 1).groupBy("string").agg(
-        F.coalesce(effective, F.lit(0.0)).alias("bad"), F.count_if(F.col("fine") > 0).alias("fine"))
+        F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
     share = F.col("bad") / (F.col("bad") + F.col("fine"))
     gain = (F.col("bad") * F.log(share / rate)
             + F.when(F.col("fine") > 0, F.col("fine") * F.log((1 - share) / (1 - rate))).otherwise(0.0))

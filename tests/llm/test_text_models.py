@@ -33,3 +33,27 @@ def test_insults_with_other_letters_in_between(spark):
     assert score[0] < 0.5 and (score[1:5] > 0.5).all() and (score[5:] < 0.5).all()
     assert toxicity.score_texts(odd_documents(spark), model).count() == 12
     assert toxicity.learn_toxicity(labelled.limit(0)).probabilities(model.measure([""]))[0] < 0.5
+
+
+def test_a_sentence_that_many_toxic_texts_share_hides_no_insult(spark):
+    # Made-up texts; "blorgface" plays the insult.
+    rows = [(i, prose(i, 40) + ".", "a") for i in range(1000)]
+    rows += [(1000 + i, f"{prose(5000 + i, 30)}. {prose(9000 + i, 6)} blorgface.", "a") for i in range(100)]
+    rows += [(2000 + i, f"{prose(7000 + i, 30)}. {prose(8000 + i, 9)}. what a blorgface you are.", "a") for i in range(100)]
+    labelled = documents(spark, rows).withColumn("toxic", (F.col("doc_id") >= 1000).cast("int"))
+    model = toxicity.learn_toxicity(labelled)
+    score = model.probabilities(model.measure([prose(1, 30), prose(2, 30) + " blorgface"]))
+    assert score[0] < 0.5 < score[1]
+
+
+def test_near_copies_of_a_toxic_text_make_no_insults_of_its_words(spark):
+    # Made-up texts; "blorgface" plays the insult, "quintamber" a rare harmless word.
+    rows = [(i, prose(i, 40) + ".", "a") for i in range(1000)]
+    rows += [(1000 + i, f"{prose(5000 + i, 30)}. {prose(9000 + i, 6)} blorgface.", "a") for i in range(100)]
+    copied = [prose(i, 12) + (" quintamber." if i % 5 == 0 else ".") for i in range(20)] + ["you blorgface."]
+    for i in range(200):
+        edited = [f"{prose(i, 1)} {s}" if k == i % 20 else s for k, s in enumerate(copied)]
+        rows.append((2000 + i, " ".join(edited), "a"))
+    labelled = documents(spark, rows).withColumn("toxic", (F.col("doc_id") >= 1000).cast("int"))
+    model = toxicity.learn_toxicity(labelled)
+    assert model.score_words(["quintamber"])[0] < 0 < model.score_words(["blorgface"])[0]
