@@ -12,8 +12,9 @@ stand within reach.
 Most dense regions hold one group of near copies, where a few links per class
 connect everything.  So the search runs twice: first each class is compared with
 its most similar neighbours, and then all remaining neighbours are compared that
-ended up in different groups.  Every link is confirmed on the full sets.  Groups
-are connected components of links.
+ended up in different groups.  Those that a longer sketch shows to be too
+different are left out, so that few full sets have to be brought together.  Every
+link is confirmed on the full sets.  Groups are connected components of links.
 
 The work per class is bounded by trees times reach, whatever the size of a group.
 """
@@ -34,6 +35,8 @@ from carlake.operators.graph import connected_components
 from carlake.plans.workspace import shared_dir
 
 VALUES = 64
+#: Values of the sketch, a byte each, that the second search compares as well.
+SKETCH = 256
 TREES = 16
 #: Values that candidates share in an order at least.
 DEPTH = 3
@@ -42,7 +45,7 @@ REACH = 64
 #: Most similar neighbours that the first search compares, per order.
 FIRST = 2
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(7).integers(1, 1 << 62, VALUES + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -59,10 +62,20 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+def _minima(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The minimum hash for each seed, mixed."""
+    parts = [(shingles[i:i + 512, None] * seeds).min(axis=0) for i in range(0, len(shingles), 512)]
+    return mix(np.min(parts, axis=0))
+
+
 def _signature(shingles: np.ndarray) -> bytes:
     """The 64 minimum hashes, two bytes each."""
-    out = np.array([(shingles * seed).min() for seed in _SEEDS])
-    return (mix(out) >> np.uint64(48)).astype(">u2").tobytes()
+    return (_minima(shingles, _SEEDS[:VALUES]) >> np.uint64(48)).astype(">u2").tobytes()
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """256 further minimum hashes, one byte each."""
+    return (_minima(shingles, _SEEDS[VALUES:]) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def _describe(words: int):
@@ -83,14 +96,15 @@ def _orders(classes: DataFrame) -> DataFrame:
     turned = [F.concat(F.substring("signature", 1 + 8 * t, 2 * VALUES), F.substring("signature", 1, 8 * t))
               if t else F.col("signature") for t in range(TREES)]
     labels = F.array(*[F.struct(F.lit(t).cast("byte").alias("tree"), x.alias("label")) for t, x in enumerate(turned)])
-    return (classes.select("id", "n", "part", F.explode(labels).alias("order"))
-            .select("order.tree", "order.label", "id", "n", "part")
+    return (classes.select("id", "n", "part", "sketch", F.explode(labels).alias("order"))
+            .select("order.tree", "order.label", "id", "n", "part", "sketch")
             .repartitionByRange("tree", "label").sortWithinPartitions("tree", "label"))
 
 
 def _neighbours(threshold: float, everything: bool):
     """Pairs of near neighbours of a sorted stream: the most similar of each, or all across parts."""
-    least = threshold - 0.2  # four standard deviations of an estimate from 64 values
+    # Four standard deviations of an estimate from 64 values, and from 256.
+    least, least_sketch = threshold - 0.2, threshold - 0.1
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -101,6 +115,8 @@ def _neighbours(threshold: float, everything: bool):
             tree = frame["tree"].to_numpy()
             labels = np.frombuffer(b"".join(frame["label"]), dtype=">u2").reshape(-1, VALUES)
             ids, n, part = (frame[c].to_numpy() for c in ("id", "n", "part"))
+            if everything:
+                sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, SKETCH)
             left, right, like = [], [], []
             at = np.arange(fresh or 1, len(frame))
             for back in range(1, REACH + 1):
@@ -115,6 +131,8 @@ def _neighbours(threshold: float, everything: bool):
                 a, b = a[fit], b[fit]
                 same = (labels[a] == labels[b]).mean(axis=1)
                 near = same >= least
+                if everything:
+                    near[near] = (sketches[a[near]] == sketches[b[near]]).mean(axis=1) >= least_sketch
                 left.append(a[near])
                 right.append(b[near])
                 like.append(same[near])
@@ -169,18 +187,21 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     classes = named.join(firsts.select(F.col("first").alias("id"), F.col("same").alias("own")), "id").where(
         F.col("same") == F.col("own")).select("id", "n", "signature").dropDuplicates(["id", "signature"])
 
-    plain = classes.withColumn("part", F.lit(0).cast("long"))
+    plain = classes.select("*", F.lit(0).cast("long").alias("part"), F.lit(None).cast("binary").alias("sketch"))
     pairs = _orders(plain).mapInPandas(_neighbours(threshold, False), "a long, b long").distinct().checkpoint()
     touched = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "set": [shingle_set(t, words).tobytes() for t in frame["text"]]})
+            found = [shingle_set(t, words) for t in frame["text"]]
+            yield pd.DataFrame({"id": frame["id"], "set": [s.tobytes() for s in found],
+                                "sketch": [_sketch(s) if len(s) else None for s in found]})
 
-    sets = texts.join(touched, "id").mapInPandas(hashes, "id long, set binary").checkpoint()
+    sets = texts.join(touched, "id").mapInPandas(hashes, "id long, set binary, sketch binary").checkpoint()
+    sketches = sets.select("id", "sketch").where("sketch IS NOT NULL")
     links = _confirmed(pairs, sets, threshold).checkpoint()
     parts = connected_components(touched, links)
-    rest = (_orders(classes.join(parts.withColumnRenamed("component", "part"), "id"))
+    rest = (_orders(classes.join(parts.withColumnRenamed("component", "part"), "id").join(sketches, "id"))
             .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets, threshold)
