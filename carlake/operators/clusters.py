@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from carlake.operators.engines import engine_nodes, similar_node_pairs, with_cells
 from carlake.operators.graph import connected_components
+from carlake.plans.workspace import shared_dir
 
 # Cells are packed into one long: 21 bits per bin after an offset that keeps
 # every bin a 32-bit float can reach non-negative.
@@ -32,9 +33,13 @@ def _cell_id(bin_hp, bin_disp):
 
 
 def engine_similarity_clusters(listings: DataFrame) -> DataFrame:
-    """One row per cluster, named by its smallest engine (power, then displacement)."""
+    """One row per cluster, named by its smallest engine (power, then displacement).
+
+    The distinct engines are checkpointed, so the listings are read once.
+    """
+    shared_dir(listings.sparkSession)
     nodes = with_cells(engine_nodes(listings)).withColumn(
-        "cell", _cell_id("bin_hp", "bin_disp"))
+        "cell", _cell_id("bin_hp", "bin_disp")).checkpoint()
     pairs = similar_node_pairs(nodes.drop("bin_hp", "bin_disp"), anchor_columns=["cell"])
     cell_edges = (pairs.where(F.col("cell") < F.col("m_cell"))
                        .select(F.col("cell").alias("a"), F.col("m_cell").alias("b"))

@@ -43,6 +43,7 @@ from carlake.functions import (
 )
 
 from carlake.operators.joins import broadcast_if_small
+from carlake.plans.workspace import shared_dir
 
 CELL = ["bin_hp", "bin_disp"]
 
@@ -318,8 +319,11 @@ def similar_engines(listings: DataFrame) -> DataFrame:
     over the (engine, member) pairs.  The top model is then the smallest name
     among the few pairs whose member reaches that top power, so the string
     minimum (a sort-based aggregation in Spark) only sees those pairs.
+
+    The distinct engines are checkpointed, so the listings are read once.
     """
-    pairs = similar_node_pairs(engine_nodes(listings))
+    shared_dir(listings.sparkSession)
+    pairs = similar_node_pairs(engine_nodes(listings).checkpoint())
     key = ["power", "engine_displacement"]
     stats = (pairs.groupBy(*key)
              .agg(F.sum("m_n").alias("listings"),

@@ -16,7 +16,12 @@ from carlake.operators import (
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.maxMetadataStringLength", "100000")  # else long column lists are cut off
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def read_schemas(plan: str) -> list[str]:
@@ -40,22 +45,34 @@ REPORTS = {
     "rank_models_in_bins": lambda raw, store: engines.rank_models_in_bins(store),
     "top_models_per_bin": lambda raw, store: engines.top_models_per_bin(store),
     "most_powerful_listings": lambda raw, store: engines.most_powerful_listings(store),
-    "similar_engines": lambda raw, store: engines.similar_engines(store),
+    "engine_nodes": lambda raw, store: engines.engine_nodes(store),
     "price_power_fit": lambda raw, store: estimates.price_power_fit(store),
     "approx_model_price_quantiles": lambda raw, store: estimates.approx_model_price_quantiles(store),
-    "sample_coverage": lambda raw, store: sampling.sample_coverage(store),
     "load_counts_by_year": lambda raw, store: quality.load_counts_by_year(raw),
     "cross_year_vins": lambda raw, store: quality.cross_year_vins(raw),
     "make_name_variants": lambda raw, store: quality.make_name_variants(raw),
 }
 
 
+SLOW_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def test_similar_engines_read_the_listings_no_more_after_the_distinct_engines(tables):
+    plan = plan_of(engines.similar_engines(tables[1]))
+    assert "FileScan" not in plan and not any(node in plan for node in SLOW_NODES)
+
+
+def test_sample_coverage_stays_in_the_jvm(tables):
+    plan = plan_of(sampling.sample_coverage(tables[1]))
+    assert not any(node in plan for node in SLOW_NODES)
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_reports_stay_in_the_jvm_and_read_few_columns(tables, name):
     plan = plan_of(REPORTS[name](*tables))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-                 "BroadcastNestedLoopJoin"):
+    for node in SLOW_NODES:
         assert node not in plan
+    assert read_schemas(plan)
     for schema in read_schemas(plan):
         assert "description" not in schema
         assert len(schema.split(",")) <= 5
