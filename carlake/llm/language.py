@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlake.llm.shipping import ship_package
@@ -137,6 +137,11 @@ def learn_filters(labelled: DataFrame, rows_per_language: int = 5000,
                             for k in sorted(counts, key=lambda k: (-counts[k], k))})
 
 
+def has_letters(text: Column) -> Column:
+    """Whether there is a letter of any script in the text; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Each row as struct ``doc`` with ``lang_pred``, ``score`` and ``known``.
 
@@ -163,8 +168,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
              pa.array(np.minimum(1.0, top / np.maximum(total, 1)))], ["lang", "score", "known"])
 
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(doc, lettered.alias("lettered"), predict("text").alias("guess"))
+    return (docs.select(doc, has_letters(F.col("text")).alias("lettered"), predict("text").alias("guess"))
             .select("doc", F.when(F.col("lettered"), F.col("guess.lang")).otherwise(UNKNOWN).alias("lang_pred"),
                     *[F.when(F.col("lettered"), F.col(f"guess.{c}")).otherwise(0.0).alias(c)
                       for c in ("score", "known")]))

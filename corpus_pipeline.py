@@ -17,9 +17,16 @@ from carlake.plans.workspace import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in a missing ``lang``."""
+    """Drop documents without a recognisable language; fill in a missing ``lang``.
+
+    The languages are learned from the documents that have a ``lang``.  Where none
+    has, only texts without a letter are dropped, and ``lang`` stays null.
+    """
     filters = language.learn_filters(docs.select("text", "lang"))
-    known = language.identify(docs, filters).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.identify(docs, filters)
+    if not set(filters.languages) - {language.UNKNOWN}:
+        return found.where(language.has_letters(F.col("doc.text"))).select("doc.*")
+    known = found.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("doc", F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))).select("doc.*")
 
 
