@@ -51,7 +51,7 @@ def _smallest(values: np.ndarray, window: int) -> np.ndarray:
 def spans_of(data: bytes, length: int) -> dict[str, np.ndarray]:
     """The spans of all stretches: first and last start, and hashes of core and hull.
 
-    A hull that would reach beyond the text has hash 0 and counts as unique.
+    A hull that would reach beyond the text has hash 0 and equals only that of the same text.
     """
     count = len(data) - length + 1
     if count < 1:
@@ -119,15 +119,16 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     spans = texts.mapInPandas(_find_spans(length), "key long, start int, last int, core long, hull long")
     twice = F.count(F.lit(1)) > 1
     cores = spans.groupBy("core").agg(twice.alias("again")).where("again").select("core")
-    likely = spans.join(cores, "core").checkpoint()
+    # A hull beyond the text's ends is found again only in rows that share the key.
+    alone = F.when(F.col("hull") == 0, F.xxhash64("key", "start")).otherwise(0)
+    likely = spans.join(cores, "core").withColumn("alone", alone).checkpoint()
 
     # Spans with equal hulls are one case, looked at in one of its places.
     place = F.struct("key", "start", "last")
-    alone = F.when(F.col("hull") == 0, F.xxhash64("key", "start"))
-    cases = (likely.groupBy("core", "hull", alone.alias("alone"))
+    cases = (likely.groupBy("core", "hull", "alone")
              .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")))
-    hulls = cases.where("n > 1 and hull <> 0").select("core", "hull")
-    settled = likely.join(hulls, ["core", "hull"], "left_semi").select("key", "start", "last")
+    hulls = cases.where("n > 1").select("core", "hull", "alone")
+    settled = likely.join(hulls, ["core", "hull", "alone"], "left_semi").select("key", "start", "last")
     # Of cores with a single case nothing is left to find out.
     mixed = cases.groupBy("core").agg(twice.alias("again")).where("again").select("core")
     open_ = (cases.join(mixed, "core").select("place.*")

@@ -32,6 +32,15 @@ def test_same_bytes_left_as_by_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == kept_bytes([(t or "").encode() for t in texts], 130)
 
 
+def test_rows_that_repeat_id_and_text_are_copies(spark):
+    texts = [prose(i, n) for i, n in enumerate([25, 30, 40, 90])] + [prose(3, 90)[200:350]]
+    rows = [(i, t, "a") for i, t in enumerate(texts)]
+    rows += [rows[0], rows[1], rows[1], rows[3]]
+    found = repeated_text.remove_repeats(documents(spark, rows), 130).collect()
+    got = sorted((r.doc.doc_id, bytes(r.kept)) for r in found)
+    assert got == sorted(zip([r[0] for r in rows], kept_bytes([r[1].encode() for r in rows], 130)))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert repeated_text.remove_repeats(docs).count() == docs.count()
