@@ -5,12 +5,15 @@ into one piece more than that, at least one piece must stand in the passage
 unchanged.  One automaton searches each text for all pieces at once; around a
 hit, the edit distance of the whole item is computed with a bit per character.
 
-Letter case and the amount of white space don't count.  Items of fewer than
-five words are too common to prove anything and are not looked for.
+Letter case and the amount of white space don't count.  Very short items, too
+short for any change, must stand between word bounds, so that no part of a
+longer word passes for one.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,9 +24,13 @@ from pyspark.sql import functions as F
 from carlake.llm.shipping import ship_package
 
 ERRORS = 0.05
-MIN_WORDS = 5
+#: Items with fewer words and characters than these must stand between word bounds.
+SHORT_WORDS, SHORT_CHARS = 5, 20
 #: Characters of items searched in one pass over the documents.
 BLOCK_CHARS = 8_000_000
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no blanks between words.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u9FFF"
+                       "\uF900-\uFAFF\U00020000-\U0003FFFF]")
 
 
 def plain(text: str | None) -> str:
@@ -31,6 +38,16 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _in_word(c: str) -> bool:
+    """Whether the character belongs to a word that blanks or signs set off."""
+    return unicodedata.category(c)[0] in "LMN" and not _UNSPACED.match(c)
+
+
+def at_bounds(text: str, start: int, end: int) -> bool:
+    """Whether neither end of this part of the text cuts a word."""
+    return not any(0 < i < len(text) and _in_word(text[i - 1]) and _in_word(text[i]) for i in (start, end))
+
+
 def best_match(item: str, text: str, limit: int) -> tuple[int, int] | None:
     """Least edit distance of ``item`` to any part of ``text`` and where that part ends.
 
@@ -64,6 +81,7 @@ class ItemSearch:
 
     def __init__(self, items: list[str]):
         self.items = items
+        self._short = [len(i) < SHORT_CHARS and len(i.split()) < SHORT_WORDS for i in items]
         self._pieces: ahocorasick.Automaton | None = None
 
     def __reduce__(self):
@@ -91,6 +109,8 @@ class ItemSearch:
         text, starts = plain(text), {}
         for end, where in self._pieces.iter(text):
             for i, offset in where:
+                if self._short[i] and (i in starts or not at_bounds(text, end + 1 - offset, end + 1)):
+                    continue
                 starts.setdefault(i, set()).add(end + 1 - offset)
         found = []
         for i, places in starts.items():
@@ -117,7 +137,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
     ids, items, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = plain(row["text"])
-        if len(item.split()) < MIN_WORDS:
+        if not item:
             continue
         ids.append(row["item_id"])
         items.append(item)
@@ -134,7 +154,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A hit has ``item_id``, ``distance`` (edits) and ``start`` and ``end`` in the text
     in lower case with single blanks.  The items are searched in blocks of
     bounded size; each block adds a column of hits to the same pass over the
-    documents.  Null texts and items match nothing.  Repeated items are each
+    documents.  Null texts and null or empty items match nothing.  Repeated items are each
     reported.
     """
     ship_package(docs.sparkSession)

@@ -39,6 +39,17 @@ def test_changed_items_are_found_and_others_not(spark):
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_and_items_without_blanks_are_found(spark):
+    # Made-up questions.
+    items = ["Who is Zorba?", "art", "水の沸点は何度ですか", "在标准大气压下水的沸点是多少摄氏度请写出你的答案", "photosynthesis means what", " "]
+    texts = ["so: who is  zorba? he", "a party, smart", "modern art.", "問題：水の沸点は何度ですかと聞く", "题目在标准大气压下水的沸点是多少摄氏变请写出你的答案吧",
+             "Photosynthesis meens what"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_items(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), benchmark)
+    hits = {r.doc.doc_id: [(h.item_id, h.distance) for h in r.hits] for r in found.collect()}
+    assert hits == {0: [(0, 0)], 1: [], 2: [(1, 0)], 3: [(2, 0)], 4: [(3, 1)], 5: [(4, 1)]}
+
+
 def test_licence_places_as_by_plain_search(spark):
     phrases = [n.phrase.split() for n in licenses.BASE]
     texts = ["Released under the MIT License. x", "CC BY-NC, cc-by-nc; CC\nBY NC", "apache licenseé version 2", None, "",
