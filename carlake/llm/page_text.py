@@ -2,19 +2,21 @@
 
 Markup is stripped so that every block element leaves a line of text.  Elements
 that never hold the article (menus, footers, forms, adverts, comments and the
-like) leave nothing, and the bounds of an article leave a gap of empty lines.
-Text lengths are summed over a sliding window of lines.  The article starts
-where that sum surges from nothing and ends where it dives back to nothing; of
-several such stretches the longest text wins.  All text in between is kept.
-
-Words that are links don't count for the lengths, so a list of links beside
-the article doesn't stretch it.
+like) leave nothing.  If the page has article or main elements, all that is left
+in them is the main text.
+
+On other pages, text lengths are summed over a sliding window of lines.  The
+article starts where that sum surges from nothing and ends where it dives back to
+nothing; of several such stretches the longest text wins.  All text in between is
+kept.  Words that are links don't count for the lengths, so a list of links
+beside the article doesn't stretch it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,15 +28,20 @@ WINDOW = 3
 #: Elements whose content is code or isn't shown as text.
 RAW = "script style noscript template textarea title svg math iframe object"
 #: Elements that surround the article.
-BESIDE = "nav header footer aside form button select dialog menu head"
-#: Words in class or id that mark such elements as well.
+BESIDE = "nav header footer aside button select dialog menu head"
+#: First or last words of names in class, id or role that mark such elements as well, as forms are.
 MARKED = """ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
 cookies disclaimer disqus footer login masthead menu modal nav navbar navigation newsletter notice notices pagination
 popup promo promotion related replies share sharing sidebar signup social sponsor sponsored subscribe widget"""
+#: Marked elements that may hold articles of their own, one for each comment.
+COMMENTS = "comment comments disqus replies"
+#: A name that begins or ends with these tells of the page around, as in has-sidebar and comments-open.
+STATES = "has no with without is open closed enabled disabled"
 BLOCK = """address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li
 main ol p pre section summary table tbody td tfoot th thead tr ul"""
 VOID = "area base br col embed hr img input link meta param source track wbr"
-RAW, BESIDE, MARKED, BLOCK, VOID = (frozenset(x.split()) for x in (RAW, BESIDE, MARKED, BLOCK, VOID))
+RAW, BESIDE, MARKED, COMMENTS, STATES, BLOCK, VOID = (
+    frozenset(x.split()) for x in (RAW, BESIDE, MARKED, COMMENTS, STATES, BLOCK, VOID))
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,33 +51,67 @@ _TAG = re.compile(
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-def _is_beside(name: str, rest: str) -> bool:
-    if name in BESIDE:
-        return True
+def _marks(name: str, rest: str) -> set[str]:
+    """The words of ``MARKED`` that a tag's class, id or role begins or ends with."""
+    if name == "form":
+        return {name}
     if name in ("html", "body", "article", "main") or "=" not in rest:
-        return False
-    return any(w in MARKED for m in _MARK.findall(rest) for w in re.split(r"[^a-z0-9]+", m.lower()))
+        return set()
+    found = set()
+    for value in _MARK.findall(rest):
+        for whole in value.strip("\"'").lower().split():
+            parts = re.findall(r"[^-_]+", whole)
+            if parts and parts[0] not in STATES and parts[-1] not in STATES:
+                found |= {parts[0], parts[-1]} & MARKED
+    return found
+
+
+class Line(NamedTuple):
+    """A line of text, the length of its part outside links, and where it stands."""
+
+    text: str
+    own: int
+    inside: bool  # in an article or main element
+    marks: tuple[int, ...]  # marked elements around it, from the outermost
+
+
+class _Open(NamedTuple):
+    """An open element; all but the name hold for what is in it."""
+
+    name: str
+    hidden: bool = False
+    inside: bool = False
+    marks: tuple[int, ...] = ()
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """The lines left without markup, each with the length of its text outside links."""
-    lines: list[tuple[str, int]] = []
+class _Marked:
+    """A marked element: whether it is for comments, and whether an article or main element is in it."""
+
+    def __init__(self, comments: bool):
+        self.comments = comments
+        self.holds = False
+
+
+def _parse(page: str) -> tuple[list[Line], list[_Marked]]:
+    """The lines left without markup and the elements that never hold the article, and the marked elements."""
+    lines: list[Line] = []
+    marked: list[_Marked] = []
     parts: list[str] = []
     own = 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they lie beside the article
+    stack = [_Open("")]
     links = 0
 
     def close() -> None:
         nonlocal own
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, own))
+            lines.append(Line(text, own, stack[-1].inside, stack[-1].marks))
         parts.clear()
         own = 0
 
     def add(text: str) -> None:
         nonlocal own
-        if text and not (stack and stack[-1][1]):
+        if text and not stack[-1].hidden:
             text = html.unescape(text)
             parts.append(text)
             own += 0 if links else len(text.strip())
@@ -82,35 +123,73 @@ def text_lines(page: str) -> list[tuple[str, int]]:
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        hidden = bool(stack and stack[-1][1])
-        if name == "br" and not hidden:
+        around = stack[-1]
+        if name == "br" and not around.hidden:
             parts.append(" ")
-        if name in BLOCK and not hidden:
+        if name in BLOCK and not around.hidden:
             close()
         if tag["end"]:
-            if any(name == open_ for open_, _ in stack):
+            if any(name == x.name for x in stack):
                 while True:
-                    last, _ = stack.pop()
+                    if stack[-1].marks != stack[-2].marks:
+                        close()
+                    last = stack.pop().name
                     links -= last == "a"
                     if last == name:
                         break
         elif name not in VOID and not tag["rest"].endswith("/"):
-            beside = hidden or _is_beside(name, tag["rest"])
-            if beside and not hidden:
+            hidden, marks = around.hidden or name in BESIDE, around.marks
+            words = set() if hidden else _marks(name, tag["rest"])
+            if words or hidden and not around.hidden:
                 close()
-            stack.append((name, beside))
+            if words:
+                marks = (*marks, len(marked))
+                marked.append(_Marked(bool(words & COMMENTS)))
+            article = name in ("article", "main") and not hidden
+            if article:
+                for k in marks:
+                    marked[k].holds = True
+            stack.append(_Open(name, hidden, around.inside or article, marks))
             links += name == "a"
-        if name in ("article", "main") and not hidden:
-            lines.extend([("", 0)] * WINDOW)
     add(page[at:])
     close()
-    return lines
+    return lines, marked
+
+
+def text_lines(page: str) -> list[Line]:
+    """The lines left without markup and without what lies beside the article.
+
+    A marked element is taken for a wrapper, and stays, if it holds most of the
+    page's text or its only article.  Comments never are if the article is elsewhere.
+    """
+    lines, marked = _parse(page)
+    size = [0] * len(marked)
+    for line in lines:
+        for k in line.marks:
+            size[k] += len(line.text)
+    whole = sum(len(line.text) for line in lines)
+    wrappers: set[int] = set()
+    for k, element in enumerate(marked):
+        most = 2 * size[k] > whole
+        if not most and not element.holds:
+            continue
+        free = [line for line in lines if wrappers.issuperset(line.marks)]
+        elsewhere = any(line.inside for line in free)
+        if (most and not (element.comments and elsewhere)
+                or element.holds and not elsewhere and size[k] >= sum(len(line.text) for line in free)):
+            wrappers.add(k)
+    return [line for line in lines if wrappers.issuperset(line.marks)]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, two line breaks between them; empty if there is none."""
     lines = text_lines(page or "")
-    sums = [sum(n for _, n in lines[i:i + WINDOW]) for i in range(len(lines))]
+    kept = [line for line in lines if line.inside] or _longest_stretch(lines)
+    return "\n\n".join(line.text for line in kept)
+
+
+def _longest_stretch(lines: list[Line]) -> list[Line]:
+    sums = [sum(line.own for line in lines[i:i + WINDOW]) for i in range(len(lines))]
     best, surge = (0, 0, 0), None
     for i, total in enumerate([*sums, 0]):
         if total and surge is None:
@@ -119,9 +198,9 @@ def main_text(page: str | None) -> str:
             best = max(best, (sum(sums[surge:i]), -surge, i))
             surge = None
     kept = lines[-best[1]:best[2]]
-    while kept and not kept[0][1]:
+    while kept and not kept[0].own:
         kept = kept[1:]
-    return "\n\n".join(text for text, _ in kept if text)
+    return kept
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -74,3 +74,28 @@ def test_main_text_of_a_made_up_page():
     assert page_text.main_text(page) == "Head & line\n\nFirst bold text. More\n\nSecond.\n\nThird <x>."
     assert page_text.main_text(None) == page_text.main_text("<nav>a</nav>") == ""
     assert page_text.main_text("just text") == "just text"
+
+
+def test_all_of_an_article_is_kept():
+    # Made-up pages.
+    links = "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(5))
+    page = f"""<p>Beside</p><main><h1>Head</h1><article><p>First part.</p><ul>{links}</ul><p>Second, longer part.</p>
+      </article><article>Another</article></main><ul>{links}</ul>"""
+    sources = [f"Source {i}" for i in range(5)]
+    assert page_text.main_text(page).split("\n\n") == ["Head", "First part.", *sources, "Second, longer part.", "Another"]
+    assert page_text.main_text(f"<p>Short</p><ul>{links}</ul><p>Some more text</p>") == "Some more text"
+
+
+def test_wrappers_are_not_taken_for_what_their_class_names():
+    # Made-up pages.
+    article = "<article><p>The text.</p></article>"
+    comments = "<div id=comments><article class=comment>A reader's comment, longer than the text</article></div>"
+    for wrapper in ("site has-sidebar", "post comments-open", "widget", "main-sidebar"):
+        for body in (article, "<p>The text.</p>"):
+            page = f"<div class='{wrapper}'>{body}<div class='cookie-notice'>Cookies</div></div><div class=ad>Buy</div>"
+            assert page_text.main_text(page) == "The text."
+        assert page_text.main_text(f'<div class="{wrapper}">{article}{comments}</div>') == "The text."
+    assert page_text.main_text(f"<form>{article}<input></form>{comments}") == "The text."
+    teaser = "<div class=sidebar><article>Read on</article></div>"
+    assert page_text.main_text(f"<div><p>A text without an article element.</p></div>{teaser}") == (
+        "A text without an article element.")
