@@ -64,6 +64,21 @@ def test_licence_places_as_by_plain_search(spark):
     assert labels[5] == (["apache-2", "mit"],) * 2 and labels[7] == ([], ["gpl-3"]) and labels[6] == ([], [])
 
 
+def test_usual_notices_get_their_labels(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation{} version {} of the License.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction')
+    texts = {gpl.format(", either", 3): "gpl-3", gpl.format("; either", 2): "gpl-2", gpl.format(",", 2): "gpl-2",
+             gpl.format(";", 3): "gpl-3", mit: "mit", "Mozilla Public License Version 2.0": "mpl-2",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+             "the Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+             mit + " Released under the MIT license": "mit"}
+    rows = licenses.scan_licenses(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc.text: r.labels for r in rows} == {t: [label] for t, label in texts.items()}
+    assert [r.base_labels for r in rows if r.base_labels] == [["mit"]] and all(r.score > 0.5 for r in rows)
+
+
 def test_main_text_of_a_made_up_page():
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body>
       <nav><ul><li><a href=/a>Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
