@@ -6,8 +6,7 @@ minimum hashes.  A tree of the forest is an order: all classes sorted by the
 signature, read from a place of the tree's own.  Similar sets share long
 prefixes in some of the orders, so a class's candidates are its neighbours there
 that share at least three values.  In sparse regions all of them are reached; in
-dense ones the depth adapts, as only those with the longest common prefixes
-stand within reach.
+dense ones only those with the longest common prefixes stand within reach.
 
 Most dense regions hold one group of near copies, where a few links per class
 connect everything.  So the search runs twice: first each class is compared with
@@ -16,7 +15,10 @@ ended up in different groups.  Those that a longer sketch shows to be too
 different are left out, so that few full sets have to be brought together.  Every
 link is confirmed on the full sets.  Groups are connected components of links.
 
-The work per class is bounded by trees times reach, whatever the size of a group.
+Classes that have further candidates out of reach, or beyond the border of a
+partition, are crowded.  Among them the second search also compares all pairs from
+different groups that share one of their rarest shingles.  Sets that are similar
+enough always do, so no link between them is missed.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ TREES = 16
 DEPTH = 3
 #: Neighbours looked at on each side.
 REACH = 64
+#: Bits of a shingle's hash by which its frequency is looked up.
+COUNTED = 18
 #: Most similar neighbours that the first search compares, per order.
 FIRST = 2
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -102,28 +106,42 @@ def _orders(classes: DataFrame) -> DataFrame:
 
 
 def _neighbours(threshold: float, everything: bool):
-    """Pairs of near neighbours of a sorted stream: the most similar of each, or all across parts."""
+    """Pairs of near neighbours of a sorted stream: the most similar of each, or all across parts.
+
+    A class that may have candidates out of reach is paired with itself.
+    """
     # Four standard deviations of an estimate from 64 values, and from 256.
     least, least_sketch = threshold - 0.2, threshold - 0.1
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        kept, seen = None, 0
         for frame in frames:
+            if not len(frame):
+                continue
             fresh = 0 if kept is None else len(kept)
             frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-            kept = frame.tail(REACH)
+            kept = frame.tail(REACH + 1)
             tree = frame["tree"].to_numpy()
             labels = np.frombuffer(b"".join(frame["label"]), dtype=">u2").reshape(-1, VALUES)
             ids, n, part = (frame[c].to_numpy() for c in ("id", "n", "part"))
             if everything:
                 sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, SKETCH)
+            if not seen:
+                first = tree[0], labels[0, :DEPTH].copy()
+            # The first ones may have candidates in the partition before.
+            edge = np.arange(fresh, min(len(frame), fresh + max(0, REACH - seen)))
+            crowded = [edge[(tree[edge] == first[0]) & (labels[edge, :DEPTH] == first[1]).all(axis=1)]]
+            seen += len(frame) - fresh
             left, right, like = [], [], []
             at = np.arange(fresh or 1, len(frame))
-            for back in range(1, REACH + 1):
+            for back in range(1, REACH + 2):
                 at = at[at >= back]
                 at = at[(tree[at] == tree[at - back]) & (labels[at, :DEPTH] == labels[at - back, :DEPTH]).all(axis=1)]
                 if not len(at):
                     break
+                if back > REACH:
+                    crowded += [at - back, at]
+                    break
                 a, b = at - back, at
                 fit = np.minimum(n[a], n[b]) >= threshold * np.maximum(n[a], n[b])
                 if everything:
@@ -136,6 +154,8 @@ def _neighbours(threshold: float, everything: bool):
                 left.append(a[near])
                 right.append(b[near])
                 like.append(same[near])
+            own = np.unique(ids[np.concatenate(crowded)])
+            yield pd.DataFrame({"a": own, "b": own})
             if not left:
                 continue
             a, b, like = map(np.concatenate, (left, right, like))
@@ -145,9 +165,66 @@ def _neighbours(threshold: float, everything: bool):
                 best = both.groupby("x").head(FIRST)["pair"].unique()
                 a, b = a[best], b[best]
             yield pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
+        if kept is not None:  # the last ones may have candidates in the next partition
+            runs = [(tree, label[:2 * DEPTH]) for tree, label in zip(kept["tree"], kept["label"])]
+            own = kept["id"][[run == runs[-1] for run in runs]].unique()
+            yield pd.DataFrame({"a": own, "b": own})
     return pairs
 
 
+def _sharing_rare(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from different parts that share a rare shingle and may be similar enough.
+
+    Of two similar sets with their shingles in one order, the first fifth of each (at
+    a threshold of 0.8) holds a common one.  With the rarest first, few others do.
+    """
+    percent, shift = round(threshold * 100), np.uint64(64 - COUNTED)
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNTED, np.int64)
+        for frame in frames:
+            slots = np.frombuffer(b"".join(frame["set"]), np.uint64) >> shift
+            total += np.bincount(slots.astype(np.int64), minlength=len(total))
+        slot = np.flatnonzero(total > 1)  # what is frequent shows in a single task already
+        yield pd.DataFrame({"slot": slot, "n": total[slot]})
+
+    counts = (sets.select("set").mapInPandas(count, "slot long, n long")
+              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # a row per slot at most
+    often = np.zeros(1 << COUNTED, np.int64)
+    often[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def rarest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found, sizes = [np.empty(0, np.uint64)], []
+            for data in frame["set"]:
+                s = np.frombuffer(data, np.uint64)
+                take = len(s) - -(-percent * len(s) // 100) + 1
+                found.append(s[np.lexsort((s, shared.value[s >> shift]))[:take]])
+                sizes.append(len(s))
+            taken = [len(f) for f in found[1:]]
+            yield pd.DataFrame({
+                "shingle": np.concatenate(found).view(np.int64),
+                "place": np.concatenate([np.arange(len(f)) for f in found]),
+                "n": np.repeat(np.array(sizes, np.int64), taken),
+                "id": np.repeat(frame["id"].to_numpy(), taken), "part": np.repeat(frame["part"].to_numpy(), taken)})
+
+    rare = sets.select("id", "part", "set").mapInPandas(rarest, "shingle long, place long, n long, id long, part long")
+    several = (rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+               .where("low <> high").select("shingle"))
+    rare = rare.join(several, "shingle").checkpoint()
+    # Members of a shingle's largest part are compared with the others only.
+    home = (rare.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("shingle").agg(F.max_by("part", F.struct("rows", "part")).alias("home")))
+    x, y = rare.join(home, "shingle").where("part <> home").alias("x"), rare.alias("y")
+    # The most shingles that can be common if this is the first one.
+    most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
+                  & ((F.col("y.part") == F.col("x.home")) | (F.col("x.id") < F.col("y.id")))
+                  & (most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     percent = round(threshold * 100)
@@ -188,8 +265,9 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
         F.col("same") == F.col("own")).select("id", "n", "signature").dropDuplicates(["id", "signature"])
 
     plain = classes.select("*", F.lit(0).cast("long").alias("part"), F.lit(None).cast("binary").alias("sketch"))
-    pairs = _orders(plain).mapInPandas(_neighbours(threshold, False), "a long, b long").distinct().checkpoint()
-    touched = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    found = _orders(plain).mapInPandas(_neighbours(threshold, False), "a long, b long").distinct().checkpoint()
+    pairs = found.where("a <> b")
+    touched = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -200,9 +278,11 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     sets = texts.join(touched, "id").mapInPandas(hashes, "id long, set binary, sketch binary").checkpoint()
     sketches = sets.select("id", "sketch").where("sketch IS NOT NULL")
     links = _confirmed(pairs, sets, threshold).checkpoint()
-    parts = connected_components(touched, links)
-    rest = (_orders(classes.join(parts.withColumnRenamed("component", "part"), "id").join(sketches, "id"))
-            .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct()
+    parts = connected_components(touched, links).withColumnRenamed("component", "part")
+    found = (_orders(classes.join(parts, "id").join(sketches, "id"))
+             .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct().checkpoint())
+    crowded = sets.join(found.where("a = b").select(F.col("a").alias("id")), "id").join(parts, "id")
+    rest = (found.where("a <> b").union(_sharing_rare(crowded, threshold)).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
     more = _confirmed(rest, sets, threshold)
     groups = connected_components(members.select("id"), links.union(more).union(

@@ -12,12 +12,12 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def groups(rows, n):
+def groups(rows, n, percent=80):
     """Brute force: all pairs, then the smallest id reachable."""
     sets = {key: shingles(text, n) for key, text, _ in rows}
     group = {key: key for key in sets}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     changed = True
     while changed:
         changed = False
@@ -28,6 +28,19 @@ def groups(rows, n):
     return group
 
 
+def test_links_out_of_reach_are_found(spark, monkeypatch):
+    """Texts on one template, half of them with a near copy that begins otherwise."""
+    for name, value in {"REACH": 1, "TREES": 1, "DEPTH": 0}.items():  # all are candidates, and few are in reach
+        monkeypatch.setattr(near_duplicates, name, value)
+    template, rows = prose(1, 150), []
+    for i in range(100):
+        text = f"{template} {prose(100 + i, 40)}"
+        for copy in (text, f"{prose(900 + i, 12)} {text}")[:1 + i % 2]:
+            rows.append((len(rows), copy, "a"))
+    got = near_duplicates.group_documents(documents(spark, rows), words=4, threshold=0.9).collect()
+    assert {r.doc_id: r.component_id for r in got} == groups(rows, 4, 90)
+
+
 def test_same_groups_as_all_pairs(spark):
     rng, rows = random.Random(3), []
     for base in range(12):
