@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import decontamination, language, licenses, mixing, near_duplicates, page_text, repeated_text, sharding, syncmers, toxicity
+from carlake.llm import (decontamination, infilling, language, licenses, mixing, near_duplicates, page_text, repeated_text,
+                         sharding, syncmers, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +102,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return found.select("doc.doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("runs").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rewritten for filling in the middle, and checksums of both directions."""
+    found = infilling.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return found.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
