@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import (decontamination, infilling, language, licenses, mixing, near_duplicates, page_text, repeated_text,
-                         sharding, syncmers, toxicity)
+from carlake.llm import (decontamination, infilling, language, lexical_search, licenses, mixing, near_duplicates, page_text,
+                         repeated_text, sharding, syncmers, toxicity)
+from carlake.plans.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +111,10 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = infilling.restore(F.col("output"), F.col("form"))
     return found.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    path = new_run_dir(spark, "search-index")
+    lexical_search.build_index(_table(spark, data_dir, "documents")).write.parquet(path)
+    return lexical_search.search(spark.read.parquet(path), _table(spark, data_dir, "benchmark"))
