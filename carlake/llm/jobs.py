@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import (decontamination, infilling, language, lexical_search, licenses, mixing, near_duplicates, page_text,
-                         repeated_text, sharding, syncmers, toxicity)
+from carlake.llm import (chat_format, decontamination, infilling, language, lexical_search, licenses, mixing, near_duplicates,
+                         page_text, repeated_text, sharding, syncmers, toxicity)
 from carlake.plans.workspace import new_run_dir
 
 
@@ -118,3 +118,13 @@ def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "search-index")
     lexical_search.build_index(_table(spark, data_dir, "documents")).write.parquet(path)
     return lexical_search.search(spark.read.parquet(path), _table(spark, data_dir, "benchmark"))
+
+
+def format_conversations(records: DataFrame) -> DataFrame:
+    """Format chat records and sum up each conversation as it reads from the result.
+
+    ``records`` has the JSON text ``record``, the ``conv_id`` it belongs to and its place there, ``turn``.
+    """
+    turns = chat_format.to_turns(records).where("position IS NOT NULL").select(
+        "source.conv_id", "source.turn", "position", chat_format.format_turns(F.col("role"), F.col("text")).alias("formatted"))
+    return chat_format.summarize(turns)
