@@ -17,35 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _undirected(pairs: DataFrame) -> DataFrame:
+#: Edges that one task handles before it shuffles them.
+TASK_EDGES = 500_000
+
+
+def _undirected(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Both directions of each pair, without self loops or repeats, hash-partitioned by ``a``.
 
+    ``tasks`` is how many tasks deal the pairs; a small graph dealt by many would
+    leave the shuffle with little but empty and tiny blocks.
+
     Both directions come from one pass (an exploded pair), so the plan that
     produced ``pairs`` runs once.  The de-duplication reuses the partitioning
     by ``a``, and so do the per-vertex steps that follow it in the same round.
     """
     p = pairs.where(F.col("a") != F.col("b"))
+    if tasks:
+        p = p.coalesce(tasks)
     both = p.select(F.explode(F.array(
         F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
         F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
     return both.select("e.a", "e.b").repartition("a").dropDuplicates(["a", "b"])
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, tasks: int) -> DataFrame:
     # Every vertex u links its larger neighbours to the smallest of u and its neighbours.
     m = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return _undirected(e.where(F.col("b") > F.col("a")).join(m, "a")
-                        .select(F.col("b").alias("a"), F.col("m").alias("b")))
+                        .select(F.col("b").alias("a"), F.col("m").alias("b")), tasks)
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, tasks: int) -> DataFrame:
     # Every vertex u links itself and its smaller neighbours to the smallest of them.
     smaller = e.where(F.col("b") < F.col("a"))
     m = smaller.groupBy("a").agg(F.min("b").alias("m"))
     linked = smaller.join(m, "a").select(
         F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
                           F.struct(F.col("a").alias("a"), F.col("m").alias("b")))).alias("e"))
-    return _undirected(linked.select("e.a", "e.b"))
+    return _undirected(linked.select("e.a", "e.b"), tasks)
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -67,10 +76,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``b``.  Needs a checkpoint folder on the session (``spark.checkpoint.dir``).
     """
     e = _undirected(edges.select("a", "b")).checkpoint()
+    tasks = e.count() // TASK_EDGES + 1  # the number of edges doesn't grow from round to round
+    e = e.coalesce(tasks)
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e, tasks), tasks).checkpoint().coalesce(tasks)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
