@@ -16,32 +16,36 @@ different are left out, so that few full sets have to be brought together.  Ever
 link is confirmed on the full sets.  Groups are connected components of links.
 
 Classes that have further candidates out of reach, or beyond the border of a
-partition, are crowded.  Among them the second search also compares all pairs from
-different groups that share one of their rarest shingles.  Sets that are similar
-enough always do, so no link between them is missed.
+partition, are crowded.  Sets that are similar enough share one of their rarest
+shingles.  So for each of these, crowded classes are first compared with one class of
+the largest group that has it, which joins most near copies at once.  Only what is
+still apart then is compared in pairs, and no link is missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlake.llm.rolling import Stretches, mix
 from carlake.llm.shipping import ship_package
 from carlake.operators.graph import connected_components
+from carlake.operators.joins import broadcast_if_small
 from carlake.plans.workspace import shared_dir
 
 VALUES = 64
 #: Values of the sketch, a byte each, that the second search compares as well.
 SKETCH = 256
 TREES = 16
-#: Values that candidates share in an order at least.
+#: Values that candidates share in an order at least; four have both their bytes in a label.
 DEPTH = 3
+#: Where the first byte of each value stands in a label.
+_VALUE_BYTES = np.r_[0:8:2, 8:VALUES + 4]
 #: Neighbours looked at on each side.
 REACH = 64
 #: Bits of a shingle's hash by which its frequency is looked up.
@@ -73,8 +77,9 @@ def _minima(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    """The 64 minimum hashes, two bytes each."""
-    return (_minima(shingles, _SEEDS[:VALUES]) >> np.uint64(48)).astype(">u2").tobytes()
+    """The 64 minimum hashes: two bytes of each, then the first byte of each once more."""
+    values = (_minima(shingles, _SEEDS[:VALUES]) >> np.uint64(48)).astype(">u2")
+    return values.tobytes() + (values >> 8).astype(np.uint8).tobytes()
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
@@ -97,9 +102,13 @@ def _describe(words: int):
 
 def _orders(classes: DataFrame) -> DataFrame:
     """A row per class and tree, dealt and sorted by the signature as that tree reads it."""
-    turned = [F.concat(F.substring("signature", 1 + 8 * t, 2 * VALUES), F.substring("signature", 1, 8 * t))
-              if t else F.col("signature") for t in range(TREES)]
-    labels = F.array(*[F.struct(F.lit(t).cast("byte").alias("tree"), x.alias("label")) for t, x in enumerate(turned)])
+    def turned(tree: int) -> Column:
+        """Four values with both bytes, then the first bytes of all others."""
+        at = 4 * tree  # the first value
+        return F.concat(F.substring("signature", 1 + 2 * at, 8), F.substring("signature", 1 + 2 * VALUES + at + 4, VALUES - at - 4),
+                        F.substring("signature", 1 + 2 * VALUES, at))
+
+    labels = F.array(*[F.struct(F.lit(t).cast("byte").alias("tree"), turned(t).alias("label")) for t in range(TREES)])
     return (classes.select("id", "n", "part", "sketch", F.explode(labels).alias("order"))
             .select("order.tree", "order.label", "id", "n", "part", "sketch")
             .repartitionByRange("tree", "label").sortWithinPartitions("tree", "label"))
@@ -122,21 +131,22 @@ def _neighbours(threshold: float, everything: bool):
             frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
             kept = frame.tail(REACH + 1)
             tree = frame["tree"].to_numpy()
-            labels = np.frombuffer(b"".join(frame["label"]), dtype=">u2").reshape(-1, VALUES)
+            labels = np.frombuffer(b"".join(frame["label"]), dtype=np.uint8).reshape(-1, VALUES + 4)
+            starts, values = labels[:, :2 * DEPTH], labels[:, _VALUE_BYTES]
             ids, n, part = (frame[c].to_numpy() for c in ("id", "n", "part"))
             if everything:
                 sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, SKETCH)
             if not seen:
-                first = tree[0], labels[0, :DEPTH].copy()
+                first = tree[0], starts[0].copy()
             # The first ones may have candidates in the partition before.
             edge = np.arange(fresh, min(len(frame), fresh + max(0, REACH - seen)))
-            crowded = [edge[(tree[edge] == first[0]) & (labels[edge, :DEPTH] == first[1]).all(axis=1)]]
+            crowded = [edge[(tree[edge] == first[0]) & (starts[edge] == first[1]).all(axis=1)]]
             seen += len(frame) - fresh
             left, right, like = [], [], []
             at = np.arange(fresh or 1, len(frame))
             for back in range(1, REACH + 2):
                 at = at[at >= back]
-                at = at[(tree[at] == tree[at - back]) & (labels[at, :DEPTH] == labels[at - back, :DEPTH]).all(axis=1)]
+                at = at[(tree[at] == tree[at - back]) & (starts[at] == starts[at - back]).all(axis=1)]
                 if not len(at):
                     break
                 if back > REACH:
@@ -147,7 +157,7 @@ def _neighbours(threshold: float, everything: bool):
                 if everything:
                     fit &= part[a] != part[b]
                 a, b = a[fit], b[fit]
-                same = (labels[a] == labels[b]).mean(axis=1)
+                same = (values[a] == values[b]).mean(axis=1)
                 near = same >= least
                 if everything:
                     near[near] = (sketches[a[near]] == sketches[b[near]]).mean(axis=1) >= least_sketch
@@ -172,8 +182,8 @@ def _neighbours(threshold: float, everything: bool):
     return pairs
 
 
-def _sharing_rare(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different parts that share a rare shingle and may be similar enough.
+def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each set: ``shingle``, its ``place`` among them, set size ``n`` and ``id``.
 
     Of two similar sets with their shingles in one order, the first fifth of each (at
     a threshold of 0.8) holds a common one.  With the rarest first, few others do.
@@ -207,40 +217,81 @@ def _sharing_rare(sets: DataFrame, threshold: float) -> DataFrame:
                 "shingle": np.concatenate(found).view(np.int64),
                 "place": np.concatenate([np.arange(len(f)) for f in found]),
                 "n": np.repeat(np.array(sizes, np.int64), taken),
-                "id": np.repeat(frame["id"].to_numpy(), taken), "part": np.repeat(frame["part"].to_numpy(), taken)})
+                "id": np.repeat(frame["id"].to_numpy(), taken)})
+
+    rare = sets.select("id", "set").mapInPandas(rarest, "shingle long, place long, n long, id long")
+    again = rare.groupBy("shingle").agg((F.min("id") < F.max("id")).alias("again")).where("again").select("shingle")
+    return rare.join(again, "shingle")
+
+
+def _apart(rare: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rare shingles that stand in several parts, and for each the part with most sets, ``home``, and one set ``there``."""
+    named = rare.join(parts, "id")
+    several = (named.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("id"))
+               .groupBy("shingle").agg(F.max(F.struct("rows", "part", "id")).alias("home"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1").select("shingle", F.col("home.part").alias("home"), F.col("home.id").alias("there")))
+    return named, several
 
-    rare = sets.select("id", "part", "set").mapInPandas(rarest, "shingle long, place long, n long, id long, part long")
-    several = (rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-               .where("low <> high").select("shingle"))
-    rare = rare.join(several, "shingle").checkpoint()
+
+def _with_home(rare: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each set with one of the largest other part that shares a rare shingle: a pair per set and shingle at most."""
+    named, several = _apart(rare, parts)
+    return named.join(several, "shingle").where("part <> home").select(
+        F.least("id", "there").alias("a"), F.greatest("id", "there").alias("b")).distinct()
+
+
+def _sharing_rare(rare: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from different parts that share a rare shingle and may be similar enough."""
+    percent = round(threshold * 100)
+    named, several = _apart(rare, parts)
+    rows = named.join(several, "shingle").checkpoint()
     # Members of a shingle's largest part are compared with the others only.
-    home = (rare.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("shingle").agg(F.max_by("part", F.struct("rows", "part")).alias("home")))
-    x, y = rare.join(home, "shingle").where("part <> home").alias("x"), rare.alias("y")
+    x, y = rows.where("part <> home").alias("x"), rows.alias("y")
     # The most shingles that can be common if this is the first one.
     most = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
                   & ((F.col("y.part") == F.col("x.home")) | (F.col("x.id") < F.col("y.id")))
                   & (most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs for which ``alike`` holds between the two values of a column of ``sets``."""
+    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
+
+    test = F.pandas_udf(compare, "boolean")
+    first = pairs.join(sets.select(F.col("id").alias("a"), F.col(column).alias("value_a")), "a")
+    both = first.join(sets.select(F.col("id").alias("b"), F.col(column).alias("value_b")), "b")
+    return both.where(test("value_a", "value_b")).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     percent = round(threshold * 100)
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(out, dtype=bool)
+    def alike(a: bytes, b: bytes) -> bool:
+        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+    return _compared(pairs, sets, "set", alike)
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that their sketches don't rule out."""
+    return _compared(pairs, sets, "sketch", lambda a, b: (
+        np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).mean() >= threshold - 0.1)
+
 
-    first = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-    both = first.join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-    return both.where(alike("set_a", "set_b")).select("a", "b")
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` (``id``, ``part``) after links between them; only the parts themselves form a graph."""
+    ends = links.join(parts.select(F.col("id").alias("a"), F.col("part").alias("part_a")), "a").join(
+        parts.select(F.col("id").alias("b"), F.col("part").alias("part_b")), "b")
+    merged = connected_components(parts.select(F.col("part").alias("id")), ends.select(
+        F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    return parts.join(merged.select(F.col("id").alias("part"), "component"), "part").select(
+        "id", F.col("component").alias("part")).checkpoint()
 
 
 def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -275,19 +326,27 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
             yield pd.DataFrame({"id": frame["id"], "set": [s.tobytes() for s in found],
                                 "sketch": [_sketch(s) if len(s) else None for s in found]})
 
-    sets = texts.join(touched, "id").mapInPandas(hashes, "id long, set binary, sketch binary").checkpoint()
-    sketches = sets.select("id", "sketch").where("sketch IS NOT NULL")
-    links = _confirmed(pairs, sets, threshold).checkpoint()
-    parts = connected_components(touched, links).withColumnRenamed("component", "part")
-    found = (_orders(classes.join(parts, "id").join(sketches, "id"))
+    sets = texts.join(broadcast_if_small(touched), "id").mapInPandas(
+        hashes, "id long, set binary, sketch binary").where("sketch IS NOT NULL").checkpoint()
+    links = _confirmed(pairs, sets, threshold)
+    parts = connected_components(touched, links).withColumnRenamed("component", "part").checkpoint()
+    found = (_orders(classes.join(parts, "id").join(sets.select("id", "sketch"), "id"))
              .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct().checkpoint())
-    crowded = sets.join(found.where("a = b").select(F.col("a").alias("id")), "id").join(parts, "id")
-    rest = (found.where("a <> b").union(_sharing_rare(crowded, threshold)).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, sets, threshold)
-    groups = connected_components(members.select("id"), links.union(more).union(
-        members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))))
-    return (described.select("id", "n").join(groups, "id", "left")
+    crowded = found.where("a = b").select(F.col("a").alias("id"))
+    rare = _rare_shingles(sets.join(crowded, "id", "left_semi"), threshold).checkpoint()
+    likely = _likely(_with_home(rare, parts), sets, threshold)
+    near = found.where("a <> b").union(likely).distinct().join(pairs, ["a", "b"], "left_anti")
+    parts = _joined(parts, _confirmed(near, sets, threshold))
+    parts = _joined(parts, _confirmed(_likely(_sharing_rare(rare, parts, threshold), sets, threshold), sets, threshold))
+
+    # Rows that repeat an id with different sets link their classes.
+    several = members.groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b")
+    through = members.join(several.select("id", "a"), "id").where("first <> a").select("a", F.col("first").alias("b"))
+    groups = firsts.select(F.col("first").alias("id")).distinct().join(parts, "id", "left").select(
+        "id", F.coalesce("part", "id").alias("part"))
+    groups = _joined(groups, through).withColumnRenamed("id", "first")
+    component = members.join(groups, "first").select("id", F.col("part").alias("component")).distinct()
+    return (described.select("id", "n").join(component, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
 
@@ -300,4 +359,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     groups = group_documents(docs, words, threshold)
     dropped = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("copy")).distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    return rows.join(dropped, F.col("doc.doc_id") == F.col("copy"), "left_anti").select("doc.*")
+    return rows.join(broadcast_if_small(dropped), F.col("doc.doc_id") == F.col("copy"), "left_anti").select("doc.*")
