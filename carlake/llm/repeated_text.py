@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,16 +87,17 @@ def _find_spans(length: int):
 
 
 def _hash_stretches(length: int):
-    def hash_(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = []
-            for key, text, spans in zip(frame["key"], frame["text"], frame["spans"]):
-                all_ = Stretches(text.encode())
-                first = np.array([s["start"] for s in spans])
-                size = np.array([s["last"] for s in spans]) - first + 1
+    def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, spans in zip(*(batch.column(c) for c in ("key", "text", "spans"))):
+                all_ = Stretches(text.as_py().encode())
+                spans = spans.values
+                first = spans.field("start").to_numpy()
+                size = spans.field("last").to_numpy() - first + 1
                 at = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-                out.append((np.full(len(at), key), at, all_.hash(at, at + length).view(np.int64)))
-            yield pd.DataFrame(dict(zip(("key", "start", "hash"), map(np.concatenate, zip(*out)))))
+                yield pa.RecordBatch.from_pydict({
+                    "key": np.full(len(at), key.as_py()), "start": at.astype(np.int32),
+                    "hash": all_.hash(at, at + length).view(np.int64)})
     return hash_
 
 
@@ -115,8 +117,12 @@ def cut(data: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int
 
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """For each ``key`` with repeated stretches, ``runs``: an array of their ``start`` and ``end``."""
-    spans = texts.mapInPandas(_find_spans(length), "key long, start int, last int, core long, hull long")
+    """For each ``key`` with repeated stretches, ``runs``: an array of their ``start`` and ``end``.
+
+    ``texts`` may have more columns than ``key`` and ``text``.  A later join of the same rows by ``key``
+    shares the shuffle in which they are brought together with their open spans here.
+    """
+    spans = texts.where("text IS NOT NULL").select("key", "text").mapInPandas(_find_spans(length), "key long, start int, last int, core long, hull long")
     twice = F.count(F.lit(1)) > 1
     cores = spans.groupBy("core").agg(twice.alias("again")).where("again").select("core")
     # A hull beyond the text's ends is found again only in rows that share the key.
@@ -133,7 +139,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     mixed = cases.groupBy("core").agg(twice.alias("again")).where("again").select("core")
     open_ = (cases.join(mixed, "core").select("place.*")
              .groupBy("key").agg(F.collect_list(F.struct("start", "last")).alias("spans")))
-    single = texts.join(open_, "key").mapInPandas(_hash_stretches(length), "key long, start int, hash long")
+    single = texts.join(open_, "key").mapInArrow(_hash_stretches(length), "key long, start int, hash long")
     hashes = single.groupBy("hash").agg(twice.alias("again")).where("again").select("hash")
     found = single.join(hashes, "hash").select("key", "start", F.col("start").alias("last"))
     return (settled.union(found).groupBy("key")
@@ -150,11 +156,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         raise ValueError(f"length must be {SHORT + SPAN} at least")
     ship_package(docs.sparkSession)
     shared_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    # The text stands apart from the other columns, so that it is shuffled once.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
     # Equal rows share a key; their stretches are counted for each of them.
-    keyed = docs.select(F.xxhash64("doc_id", text).alias("key"), text.alias("text"), doc)
-    runs = repeated_runs(keyed.select("key", "text"), length)
+    keyed = docs.select(F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"), "text", others)
+    runs = repeated_runs(keyed, length)
+    text = F.coalesce("text", F.lit(""))
+    doc = F.struct(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]).alias("doc")
 
     @F.pandas_udf("struct<kept: binary, runs: array<struct<start: int, end: int>>>")
     def without(text: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -165,5 +173,5 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pd.DataFrame(out, columns=["kept", "runs"])
 
     return (keyed.join(runs, "key", "left")
-            .select("doc", F.octet_length("text").cast("long").alias("n_bytes"), without("text", "runs").alias("cut"))
+            .select(doc, F.octet_length(text).cast("long").alias("n_bytes"), without(text, "runs").alias("cut"))
             .select("doc", "n_bytes", "cut.runs", "cut.kept"))

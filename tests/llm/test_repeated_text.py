@@ -1,8 +1,9 @@
+import hashlib
 import random
 
 import pytest
 
-from carlake.llm import repeated_text
+from carlake.llm import jobs, repeated_text
 from tests.llm.builders import documents, odd_documents, prose
 
 
@@ -47,3 +48,18 @@ def test_odd_rows(spark):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         repeated_text.remove_repeats(docs, 50)
+
+
+def test_report_removes_passages_from_400_bytes_on(spark, scratch_dir):
+    """Each passage stands in two texts; beside it the texts differ."""
+    sizes = [300, 399, 400, 401, 480, 900]
+    passages = [prose(i, 200)[:n - 1] + "!" for i, n in enumerate(sizes)]
+    rows = [(2 * i + j, f"{prose(100 + 2 * i + j, 60)}{'<['[j]}{p}{'>]'[j]}{prose(300 + 2 * i + j, 60)}", "a")
+            for i, p in enumerate(passages) for j in (0, 1)]
+    documents(spark, rows + [(99, None, "a")]).write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.remove_repeated_passages(spark, scratch_dir).collect()}
+    for key, text, _ in rows:
+        size = sizes[key // 2] if sizes[key // 2] >= 400 else 0
+        kept = text.replace(passages[key // 2], "") if size else text
+        assert tuple(found[key]) == (key, len(text), size, int(size > 0), hashlib.sha256(kept.encode()).hexdigest())
+    assert tuple(found[99])[1:4] == (0, 0, 0)
