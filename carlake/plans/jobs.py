@@ -23,6 +23,7 @@ from carlake.operators import (
     engines,
     estimates,
     history,
+    market,
     models,
     profiling,
     quality,
@@ -410,3 +411,30 @@ def make_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing month, raw rows listed more than a year before they landed."""
     return history.late_listings(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- markets
+
+def rate_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current listing's price against the median of the same make, model and year."""
+    return market.rate_listing_prices(_raw(spark, data_dir))
+
+
+def nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparable cars within 160 kilometres of each current listing."""
+    return market.nearby_alternatives(_raw(spark, data_dir))
+
+
+def city_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply, days on the market and favourite words per city, model year and price band."""
+    return market.city_market_report(_store(spark, data_dir))
+
+
+def used_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index over cars of the same make, model and year."""
+    return market.used_price_index(_raw(spark, data_dir))
+
+
+def sell_through_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored cars have left the market since, per make and model."""
+    return market.sell_through_report(_store(spark, data_dir), _raw(spark, data_dir))
