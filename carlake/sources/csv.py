@@ -15,10 +15,10 @@ Three reader dialects exist:
 * :func:`read_csv_plain` - one physical line per record, as quick previews
   read the files.
 
-Every reader takes all columns as text and binds them by header name: the
-column names come from the files' header, and with ``enforceSchema`` off
-Spark checks every file's header against them, so a file whose columns are
-in another order fails instead of loading values into the wrong columns.
+Every reader takes all columns as text and binds them by header name, also
+where files order their columns differently: Spark binds by position, so the
+headers are read first, and if they differ, each record's values are put in
+place by the header of its own file.
 
 A multi-line CSV file cannot be split, so each file is read by one task;
 many files give the parallelism.  :func:`land_csv_files` converts them once
@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carlake.operators.joins import broadcast_if_small
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 _QUOTED = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
@@ -41,12 +43,16 @@ _BACKSLASH = dict(_QUOTED, escape="\\")
 _PLAIN = {"header": "true", "sep": ",", "recursiveFileLookup": "true"}
 
 
-def header_columns(spark: SparkSession, path: str, options: dict | None = None) -> list[str]:
-    """Column names from the header of the CSV files under ``path``.
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``names``, the column names in the first line, of every file under ``path``.
 
-    Only the first record of one file is read.
+    One pass over the files as plain lines; only the first line of each is kept.
     """
-    return spark.read.options(**(options or _QUOTED)).csv(path).columns
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("line"))
+    return first.select("file", F.split(F.regexp_replace("line", '^\ufeff|"|\r$', ""), ",").alias("names"))
 
 
 def _text_schema(columns: list[str], corrupt: bool = False) -> T.StructType:
@@ -56,16 +62,33 @@ def _text_schema(columns: list[str], corrupt: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
+def bind_by_header(records: DataFrame, headers: DataFrame, values: list[str], columns: list[str]) -> DataFrame:
+    """Put the values of each record under the names in its file's header.
+
+    ``records`` has the columns ``values``, in the order of the file, and ``file``; its other columns stay.
+    A name that a file lacks is null in its records.
+    """
+    others = [c for c in records.columns if c not in values]
+    placed = headers.select("file", *[F.array_position("names", c).cast("int").alias(f"place_{i}") for i, c in enumerate(columns)])
+    rows = records.select(*others, F.array(*values).alias("cells")).join(broadcast_if_small(placed, 16 * len(columns) + 256), "file")
+    return rows.select(*[F.get("cells", F.col(f"place_{i}") - 1).alias(c) for i, c in enumerate(columns)], *others)
+
+
 def _read(spark: SparkSession, path: str, options: dict, columns: list[str] | None,
           corrupt: bool = False) -> DataFrame:
-    columns = columns or header_columns(spark, path, options)
-    reader = (spark.read.options(**options)
-              .option("enforceSchema", "false")
-              .option("mode", "PERMISSIVE")
-              .schema(_text_schema(columns, corrupt)))
+    """Records with the wanted ``columns`` (by default all that occur) and ``file``, their file's address."""
+    headers = file_headers(spark, path)
+    kinds = [r["names"] for r in headers.groupBy("names").agg(F.min("file").alias("file")).orderBy("file").collect()]
+    columns = columns or list(dict.fromkeys(name for names in kinds for name in names))
+    same = len(kinds) == 1 and set(columns) <= set(kinds[0])
+    values = kinds[0] if same else [f"value_{i}" for i in range(max(map(len, kinds), default=len(columns)))]
+    reader = spark.read.options(**options).option("mode", "PERMISSIVE").schema(_text_schema(values, corrupt))
     if corrupt:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-    return reader.csv(path)
+    records = reader.csv(path).withColumn("file", F.col("_metadata.file_path"))
+    if not same:
+        return bind_by_header(records, headers, values, columns)
+    return records.select(*columns, *([CORRUPT_COLUMN] if corrupt else []), "file")
 
 
 def read_csv_quoted(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -78,7 +101,7 @@ def read_csv_quoted(spark: SparkSession, path: str, columns: list[str] | None =
     """
     if infer:
         return spark.read.options(**_QUOTED).option("inferSchema", "true").csv(path)
-    return _read(spark, path, _QUOTED, columns)
+    return _read(spark, path, _QUOTED, columns).drop("file")
 
 
 def read_csv_backslash(spark: SparkSession, path: str, columns: list[str] | None = None,
@@ -86,12 +109,12 @@ def read_csv_backslash(spark: SparkSession, path: str, columns: list[str] | None
     """Backslash-escape, multi-line dialect; all columns text unless ``infer``."""
     if infer:
         return spark.read.options(**_BACKSLASH).option("inferSchema", "true").csv(path)
-    return _read(spark, path, _BACKSLASH, columns)
+    return _read(spark, path, _BACKSLASH, columns).drop("file")
 
 
 def read_csv_plain(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """One physical line per record, all columns text."""
-    return _read(spark, path, _PLAIN, columns)
+    return _read(spark, path, _PLAIN, columns).drop("file")
 
 
 def relative_path(uri, root: str):
@@ -105,23 +128,13 @@ def relative_path(uri, root: str):
     return F.when(pos > 0, uri.substr(start, F.lit(1 << 30))).otherwise(uri)
 
 
-def checked_reader(reader, columns: list[str]):
-    """Apply the quoted dialect with malformed-record capture to a (stream) reader."""
-    return (reader.options(**_QUOTED)
-            .option("enforceSchema", "false")
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-            .schema(_text_schema(columns, corrupt=True)))
-
-
 def read_csv_checked(spark: SparkSession, path: str,
                      columns: list[str] | None = None) -> DataFrame:
     """Quoted dialect with ``_corrupt_record`` (the raw record text when its
     field count differs from the header's) and ``source_file``, the file's
     path relative to ``path``."""
-    columns = columns or header_columns(spark, path)
-    return (checked_reader(spark.read, columns).csv(path)
-            .withColumn("source_file", relative_path(F.col("_metadata.file_path"), path)))
+    return (_read(spark, path, _QUOTED, columns, corrupt=True)
+            .withColumn("source_file", relative_path("file", path)).drop("file"))
 
 
 def split_landed(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,6 +173,22 @@ def land_csv_files(spark: SparkSession, path: str, landed_path: str,
         remove_run_dir(spark, stage)
 
 
+def record_stream(spark: SparkSession, path: str, width: int, options: dict | None = None) -> DataFrame:
+    """Stream of the CSV records of new files, headers among them, as ``value_0`` to ``value_<width - 1>`` and ``file``."""
+    schema = _text_schema([f"value_{i}" for i in range(width)], corrupt=True)
+    return (spark.readStream.options(**_QUOTED | {"header": "false"} | (options or {})).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).schema(schema).csv(path)
+            .withColumn("file", F.col("_metadata.file_path")))
+
+
+def bind_batch(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """A batch of :func:`record_stream`, numbered by ``at``, without headers and with the values bound by them."""
+    values = [c for c in batch.columns if c.startswith("value_")]
+    headers = batch.groupBy("file").agg(F.min_by(F.array(*values), "at").alias("names"), F.min("at").alias("at"))
+    records = batch.join(broadcast_if_small(headers.select("file", "at"), 256), ["file", "at"], "left_anti").drop("at")
+    return bind_by_header(records, headers, values, columns)
+
+
 # ------------------------------------------------------------------ validation
 
 # One CSV record: quoted fields (doubled quotes inside, line breaks allowed) or

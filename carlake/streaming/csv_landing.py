@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carlake.schema import RAW_COLUMNS
-from carlake.sources.csv import checked_reader, relative_path, split_landed
+from carlake.sources.csv import bind_batch, record_stream, relative_path, split_landed
 
 # By default Spark skips files a week older than the newest one it has seen;
 # late deliveries and copies that keep their time must arrive as well.
@@ -31,20 +31,22 @@ def start_csv_landing(spark: SparkSession, drop_dir: str, landed_path: str,
                       interval: str | None = None) -> StreamingQuery:
     """Start landing the CSV files of ``drop_dir`` (searched recursively).
 
-    ``columns`` names the header's columns (the raw export columns by
-    default); every file's header is checked against them.
+    ``columns`` names the columns to land (the raw export columns by
+    default); each file may hold them in an order of its own.
     """
-    reader = checked_reader(spark.readStream, list(columns or RAW_COLUMNS)) \
-        .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    names = list(columns or RAW_COLUMNS)
+    options = {"maxFileAge": ANY_AGE}
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.csv(drop_dir).withColumn(
-        "source_file", relative_path(F.col("_metadata.file_path"), drop_dir))
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    stream = record_stream(spark, drop_dir, len(names), options)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # A file is read by one task from its start, so its header has its smallest number.
+        batch = batch.withColumn("at", F.monotonically_increasing_id()).persist()
         try:
-            landed, quarantined = split_landed(batch)
+            records = bind_batch(batch, names)
+            landed, quarantined = split_landed(
+                records.withColumn("source_file", relative_path("file", drop_dir)).drop("file"))
             landed.write.mode("overwrite").parquet(f"{landed_path}/{BATCH_COLUMN}={batch_id}")
             quarantined.write.mode("overwrite").parquet(
                 f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")

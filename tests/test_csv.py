@@ -8,6 +8,7 @@ from carlake.operators.profiling import storage_footprint
 from carlake.plans import loads
 from carlake.sources import csv
 from carlake.sources.tables import read_cleaned
+from carlake.streaming import csv_landing
 
 SAMPLE = 'id,note,n\n1,"a 17"" rim, nice\nnext line",7\n2,plain,8\n'
 
@@ -49,11 +50,22 @@ def test_landing_quarantines_wrong_field_counts(spark, scratch_dir):
     assert [b[0] for b in bad] == ["2020/01/a.csv", "2020/01/a.csv"]
 
 
-def test_files_with_another_header_order_fail_instead_of_misbinding(spark, scratch_dir):
-    write(scratch_dir, "a.csv", "id,note\n1,x\n")
-    write(scratch_dir, "b.csv", "note,id\ny,2\n")
-    with pytest.raises(Exception):
-        csv.read_csv_quoted(spark, scratch_dir, columns=["id", "note"]).collect()
+def test_columns_are_bound_by_name_in_any_order(spark, scratch_dir):
+    src, landed, quarantine = (os.path.join(scratch_dir, n) for n in ("drop", "landed", "q"))
+    write(src, "a.csv", 'id,note\n1,x\n2,"a\nb"\n')
+    write(src, "b.csv", '"note",id\n"y, z",3\nshort\n', "\r\n")
+    write(src, "c.csv", "id,note\n")
+    expected = {("1", "x"), ("2", "a\nb"), ("3", "y, z"), (None, "short")}
+    assert {tuple(r) for r in csv.read_csv_quoted(spark, src).collect()} == expected
+    assert {tuple(r) for r in csv.read_csv_quoted(spark, src, columns=["note", "more"]).collect()} == {
+        (note, None) for _, note in expected}
+    csv.land_csv_files(spark, src, landed, quarantine)
+    found = {(r.id, r.note, r.source_file) for r in spark.read.parquet(landed).collect()}
+    assert found == {("1", "x", "a.csv"), ("2", "a\nb", "a.csv"), ("3", "y, z", "b.csv")}
+    stream = [os.path.join(scratch_dir, f"stream-{n}") for n in ("landed", "q", "state")]
+    csv_landing.start_csv_landing(spark, src, *stream, columns=["id", "note"]).awaitTermination()
+    assert {(r.id, r.note, r.source_file) for r in csv_landing.read_landed(spark, stream[0]).collect()} == found
+    assert [r.record for r in spark.read.parquet(stream[1]).collect()] == ["short"]
 
 
 def test_validate_counts_records_bad_and_repeated(spark):
