@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 from carlake.functions import parse_int
 from carlake.operators.cleaning import clean_listings
 from carlake.operators.joins import broadcast_if_small
+from carlake.operators.models import REPORT_KEYS, model_stats, parsed_report_rows
 from carlake.operators.quality import available_years
 from carlake.plans.workspace import new_run_dir, remove_run_dir
 from carlake.schema import CLEANED_COLUMNS
+from carlake.sources.csv import read_csv_quoted
 from carlake.sources.tables import read_cleaned, write_by_year
 
 
+#: Folder in a table that keeps the reports of its loads; readers skip names with an underscore in front.
+REPORTS = "_load_reports"
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """Outcome of a load: model years found in the input, years loaded, rows written."""
@@ -48,14 +54,21 @@ def load_listings(raw: DataFrame, path: str, years: Sequence[int] | None = None,
     Without ``make`` the loaded years are overwritten, so a rerun over the
     same input leaves the table unchanged; with ``make`` the rows are
     appended, since overwriting would erase the year's other makes.
+    The returned report is also kept beside the data (see :func:`load_reports`).
     """
     written = Observation("written")
     cleaned = clean_listings(raw, years=years, make=make)
     write_by_year(cleaned, path, mode="append" if make is not None else "overwrite",
                   observation=written)
     found, loaded = _year_counts(raw, years, make)
-    return LoadReport(years_found=found, years_loaded=loaded,
-                      rows_written=int(written.get["rows"]))
+    report = LoadReport(years_found=found, years_loaded=loaded, rows_written=int(written.get["rows"]))
+    raw.sparkSession.createDataFrame([report]).coalesce(1).write.mode("append").json(f"{path}/{REPORTS}")
+    return report
+
+
+def load_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of all loads into the table at ``path``, one row each."""
+    return spark.read.schema("years_found long, years_loaded long, rows_written long").json(f"{path}/{REPORTS}")
 
 
 def _year_counts(raw: DataFrame, years, make) -> tuple[int, int]:
@@ -161,6 +174,25 @@ def merge_result(target: DataFrame, source: DataFrame) -> DataFrame:
     return anti_join_on_listing_key(target.select(*CLEANED_COLUMNS), source).unionByName(source)
 
 
+def refresh_model_report(spark: SparkSession, csv_path: str, path: str, report_path: str) -> None:
+    """The regular update: merge newly delivered CSV files into the table and rewrite the model report.
+
+    The report has the columns of :func:`carlake.operators.models.model_stats` and ``new_listings``: how
+    many of a model's listings came from the files.  A second run over the same files changes nothing.
+    """
+    stage = new_run_dir(spark, "csv-cleaned")
+    clean_listings(read_csv_quoted(spark, csv_path)).write.parquet(stage)
+    try:
+        delivered = spark.read.parquet(stage)
+        merge_listings(delivered, path)
+        # After the merge all delivered rows are in the table as they are, so they can be counted apart.
+        new = parsed_report_rows(delivered).groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("new_listings"))
+        report = model_stats(read_cleaned(spark, path)).join(new, list(REPORT_KEYS), "left")
+        report.withColumn("new_listings", F.coalesce("new_listings", F.lit(0))).write.mode("overwrite").parquet(report_path)
+    finally:
+        remove_run_dir(spark, stage)
+
+
 def load_csv_files(spark: SparkSession, csv_path: str, path: str) -> LoadReport:
     """Parse the CSV export files under ``csv_path`` and load them cleaned.
 
@@ -169,8 +201,6 @@ def load_csv_files(spark: SparkSession, csv_path: str, path: str) -> LoadReport:
     is one unsplittable task; the stage is splittable and columnar).  The
     cleaning load then reads the stage.
     """
-    from carlake.sources.csv import read_csv_quoted
-
     stage = new_run_dir(spark, "csv-parsed")
     read_csv_quoted(spark, csv_path).write.mode("overwrite").parquet(stage)
     try:

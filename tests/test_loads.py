@@ -41,6 +41,7 @@ def test_full_load_is_partitioned_and_rerun_safe(spark, sf001, scratch_dir):
     assert all(d.startswith("year=") for d in os.listdir(path) if not d.startswith(("_", ".")))
     loads.load_listings(raw, path)
     assert table_rows(spark, path) == first
+    assert [tuple(r) for r in loads.load_reports(spark, path).collect()] == [tuple(summary)] * 2
 
 
 def test_year_load_replaces_only_that_year(spark, sf001, scratch_dir):
