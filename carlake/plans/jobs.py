@@ -25,6 +25,7 @@ from carlake.operators import (
     history,
     market,
     models,
+    price_model,
     profiling,
     quality,
     sampling,
@@ -36,11 +37,14 @@ from carlake.schema import CLEANING_INPUT_COLUMNS
 from carlake.sources import catalog, csv
 from carlake.sources.tables import read_cleaned, read_table, table_path, write_by_year
 from carlake.streaming import listings as listing_streams
+from carlake.streaming import price_alerts
 
 # Defaults of the scheduled runs.
 CHUNK_YEAR = 2018
 MAKE_TEXT = "Tar"
 RELOAD_YEARS = (2018, 2019)
+#: Listings that landed before this time train the price model; it predicts the others.
+TRAIN_BEFORE = "2020-11-01 00:00:00"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,6 +394,14 @@ def stream_merge_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned(spark, path)
 
 
+def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price cut of a listing, from a stream of raw rows in any order."""
+    run = new_run_dir(spark, "stream-price-drops")
+    _await(price_alerts.start_price_drop_alerts(
+        _stream_of(spark, data_dir, "car_listings"), f"{run}/alerts", f"{run}/checkpoint"))
+    return price_alerts.read_price_drop_alerts(spark, f"{run}/alerts")
+
+
 # ---------------------------------------------------------------- histories and dealers
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,3 +450,13 @@ def used_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def sell_through_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored cars have left the market since, per make and model."""
     return market.sell_through_report(_store(spark, data_dir), _raw(spark, data_dir))
+
+
+def predict_listing_prices(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+    """Train and store a price model on earlier listings; predict the prices of later ones with it."""
+    path = new_run_dir(spark, "price-model")
+    listings = price_model.first_listings(_raw(spark, data_dir))
+    # Times without a zone are in UTC.
+    earlier = F.col("ingested_at") < F.lit(train_before).cast(listings.schema["ingested_at"].dataType)
+    price_model.train_price_model(listings.where(earlier), path)
+    return price_model.predict_prices(listings.where(~earlier), path)
