@@ -31,7 +31,7 @@ from carlake.operators import (
     sampling,
 )
 from carlake.operators.cleaning import conform_store
-from carlake.plans import loads
+from carlake.plans import compaction, loads
 from carlake.plans.workspace import new_run_dir
 from carlake.schema import CLEANING_INPUT_COLUMNS
 from carlake.sources import catalog, csv
@@ -105,6 +105,21 @@ def merge_into_listing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned(spark, path)
 
 
+def compact_listing_table(spark: SparkSession, data_dir: str, loads_kept: int = 4) -> DataFrame:
+    """Store the table in several appended loads, merge their files, and count them per year."""
+    path = new_run_dir(spark, "stored")
+    store = _store(spark, data_dir).select(*CLEANING_INPUT_COLUMNS)
+    for i in range(loads_kept):
+        part = store.where(F.pmod(F.xxhash64("vin", "price", "city"), F.lit(loads_kept)) == i)
+        part.write.mode("append").partitionBy("year").parquet(path)
+    before = new_run_dir(spark, "file-counts")
+    compaction.file_counts(spark, path).write.parquet(before)
+    compaction.compact_table(spark, path)
+    after = compaction.file_counts(spark, path).select("year", "rows", F.col("files").alias("files_after"))
+    return spark.read.parquet(before).select("year", F.col("files").alias("files_before")).join(after, "year").select(
+        "year", "rows", "files_before", "files_after")
+
+
 def standardize_listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned name, text and engine columns for every raw row."""
     return cleaning.standardize_listing_fields(_raw(spark, data_dir))
