@@ -2,14 +2,14 @@
 
 Markup is stripped so that every block element leaves a line of text.  Elements
 that never hold the article (menus, footers, forms, adverts, comments and the
-like) leave nothing.  If the page has article or main elements, all that is left
-in them is the main text.
-
-On other pages, text lengths are summed over a sliding window of lines.  The
-article starts where that sum surges from nothing and ends where it dives back to
-nothing; of several such stretches the longest text wins.  All text in between is
-kept.  Words that are links don't count for the lengths, so a list of links
-beside the article doesn't stretch it.
+like) leave nothing.
+
+Text lengths are summed over a sliding window of lines.  The article starts where
+that sum surges from nothing and ends where it dives back to nothing.  All text in
+between is kept.  Words that are links don't count for the lengths, so a list of
+links beside the article doesn't stretch it; of several stretches the longest wins.
+Article and main elements are a hint: where a page has some, only what is in them
+counts, links too, and every stretch is kept.
 """
 
 from __future__ import annotations
@@ -35,13 +35,17 @@ cookies disclaimer disqus footer login masthead menu modal nav navbar navigation
 popup promo promotion related replies share sharing sidebar signup social sponsor sponsored subscribe widget"""
 #: Marked elements that may hold articles of their own, one for each comment.
 COMMENTS = "comment comments disqus replies"
+#: Words that also begin or end names for parts of an article, as in share-price.
+AMBIGUOUS = "banner disclaimer login menu navigation notice notices promotion related replies share sharing social"
+#: Elements that stand in a head; any other one begins the body.
+IN_HEAD = "base head html link meta"
 #: A name that begins or ends with these tells of the page around, as in has-sidebar and comments-open.
 STATES = "has no with without is open closed enabled disabled"
 BLOCK = """address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li
 main ol p pre section summary table tbody td tfoot th thead tr ul"""
 VOID = "area base br col embed hr img input link meta param source track wbr"
-RAW, BESIDE, MARKED, COMMENTS, STATES, BLOCK, VOID = (
-    frozenset(x.split()) for x in (RAW, BESIDE, MARKED, COMMENTS, STATES, BLOCK, VOID))
+RAW, BESIDE, MARKED, COMMENTS, AMBIGUOUS, IN_HEAD, STATES, BLOCK, VOID = (
+    frozenset(x.split()) for x in (RAW, BESIDE, MARKED, COMMENTS, AMBIGUOUS, IN_HEAD, STATES, BLOCK, VOID))
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -51,19 +55,21 @@ _TAG = re.compile(
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-def _marks(name: str, rest: str) -> set[str]:
-    """The words of ``MARKED`` that a tag's class, id or role begins or ends with."""
+def _marks(name: str, rest: str) -> tuple[set[str], bool]:
+    """The words of ``MARKED`` that a tag's class, id or role begins or ends with, and whether they leave no doubt."""
     if name == "form":
-        return {name}
+        return {name}, True
     if name in ("html", "body", "article", "main") or "=" not in rest:
-        return set()
-    found = set()
+        return set(), False
+    found, sure = set(), False
     for value in _MARK.findall(rest):
         for whole in value.strip("\"'").lower().split():
             parts = re.findall(r"[^-_]+", whole)
             if parts and parts[0] not in STATES and parts[-1] not in STATES:
-                found |= {parts[0], parts[-1]} & MARKED
-    return found
+                words = {parts[0], parts[-1]} & MARKED
+                sure |= bool(words - AMBIGUOUS) or bool(words) and MARKED.issuperset(parts)
+                found |= words
+    return found, sure
 
 
 class Line(NamedTuple):
@@ -85,10 +91,11 @@ class _Open(NamedTuple):
 
 
 class _Marked:
-    """A marked element: whether it is for comments, and whether an article or main element is in it."""
+    """A marked element: whether it is for comments, in doubt, and whether an article or main element is in it."""
 
-    def __init__(self, comments: bool):
+    def __init__(self, comments: bool, doubtful: bool):
         self.comments = comments
+        self.doubtful = doubtful
         self.holds = False
 
 
@@ -111,6 +118,8 @@ def _parse(page: str) -> tuple[list[Line], list[_Marked]]:
 
     def add(text: str) -> None:
         nonlocal own
+        if stack[-1].name == "head" and text.strip():
+            stack.pop()
         if text and not stack[-1].hidden:
             text = html.unescape(text)
             parts.append(text)
@@ -123,6 +132,8 @@ def _parse(page: str) -> tuple[list[Line], list[_Marked]]:
         name = (tag["name"] or "").lower()
         if not name:
             continue
+        if stack[-1].name == "head" and not tag["end"] and name not in IN_HEAD:
+            stack.pop()  # its end may be left out
         around = stack[-1]
         if name == "br" and not around.hidden:
             parts.append(" ")
@@ -137,14 +148,14 @@ def _parse(page: str) -> tuple[list[Line], list[_Marked]]:
                     links -= last == "a"
                     if last == name:
                         break
-        elif name not in VOID and not tag["rest"].endswith("/"):
+        elif name not in VOID and (not tag["rest"].endswith("/") or tag["rest"].endswith("=/")):
             hidden, marks = around.hidden or name in BESIDE, around.marks
-            words = set() if hidden else _marks(name, tag["rest"])
+            words, sure = (set(), False) if hidden else _marks(name, tag["rest"])
             if words or hidden and not around.hidden:
                 close()
             if words:
                 marks = (*marks, len(marked))
-                marked.append(_Marked(bool(words & COMMENTS)))
+                marked.append(_Marked(bool(words & COMMENTS), around.inside and not sure))
             article = name in ("article", "main") and not hidden
             if article:
                 for k in marks:
@@ -161,14 +172,16 @@ def text_lines(page: str) -> list[Line]:
 
     A marked element is taken for a wrapper, and stays, if it holds most of the
     page's text or its only article.  Comments never are if the article is elsewhere.
+    In an article, elements whose names leave a doubt stay unless they are mostly links.
     """
     lines, marked = _parse(page)
-    size = [0] * len(marked)
+    size, own = [0] * len(marked), [0] * len(marked)
     for line in lines:
         for k in line.marks:
             size[k] += len(line.text)
+            own[k] += line.own
     whole = sum(len(line.text) for line in lines)
-    wrappers: set[int] = set()
+    wrappers = {k for k, element in enumerate(marked) if element.doubtful and 2 * own[k] > size[k]}
     for k, element in enumerate(marked):
         most = 2 * size[k] > whole
         if not most and not element.holds:
@@ -184,23 +197,25 @@ def text_lines(page: str) -> list[Line]:
 def main_text(page: str | None) -> str:
     """The article's blocks, two line breaks between them; empty if there is none."""
     lines = text_lines(page or "")
-    kept = [line for line in lines if line.inside] or _longest_stretch(lines)
-    return "\n\n".join(line.text for line in kept)
-
-
-def _longest_stretch(lines: list[Line]) -> list[Line]:
-    sums = [sum(line.own for line in lines[i:i + WINDOW]) for i in range(len(lines))]
-    best, surge = (0, 0, 0), None
-    for i, total in enumerate([*sums, 0]):
+    hinted = any(line.inside for line in lines)
+    weights = [len(line.text) if line.inside else 0 if hinted else line.own for line in lines]
+    found = _stretches(weights)
+    if not hinted and found:
+        found = [max(found, key=lambda x: sum(weights[x[0]:x[1]]))]
+    return "\n\n".join(line.text for start, end in found for line in lines[start:end])
+
+
+def _stretches(weights: list[int]) -> list[tuple[int, int]]:
+    """Where the sum over a window surges from nothing and dives back, without lines of no weight at the start."""
+    found, surge = [], None
+    for i in range(len(weights) + 1):
+        total = sum(weights[i:i + WINDOW])
         if total and surge is None:
-            surge = i
+            surge = next(k for k in range(i, i + WINDOW) if weights[k])
         elif not total and surge is not None:
-            best = max(best, (sum(sums[surge:i]), -surge, i))
+            found.append((surge, i))
             surge = None
-    kept = lines[-best[1]:best[2]]
-    while kept and not kept[0].own:
-        kept = kept[1:]
-    return kept
+    return found
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from carlake.llm import decontamination, licenses, page_text
+from pyspark.sql import functions as F
+
+from carlake.llm import decontamination, jobs, licenses, page_text
 from tests.llm.builders import documents, odd_documents, prose
 
 
@@ -114,3 +116,24 @@ def test_wrappers_are_not_taken_for_what_their_class_names():
     teaser = "<div class=sidebar><article>Read on</article></div>"
     assert page_text.main_text(f"<div><p>A text without an article element.</p></div>{teaser}") == (
         "A text without an article element.")
+
+
+def test_pages_with_tags_left_out_and_ordinary_names_in_articles():
+    # Made-up pages.
+    assert page_text.main_text("<html><head><title>T</title><meta charset=utf-8><body><p>The text.") == "The text."
+    assert page_text.main_text("<head><link rel=x><p>The text.") == page_text.main_text("<head>The text.") == "The text."
+    parts = ["<p class=share-price>The share price fell.</p>", "<section class=social-history><p>A social history.</p></section>"]
+    beside = ["<div class=social-links><a href=/>Tell others</a></div>", "<div class='share'>Share this</div>",
+              "<div class=ad-slot>Buy</div>", "<div class=newsletter-signup>Our newsletter</div>"]
+    page = f"<article><h1>Head</h1>{beside[0]}{parts[0]}{beside[1]}{beside[2]}{parts[1]}{beside[3]}</article><p>Beside"
+    assert page_text.main_text(page) == "Head\n\nThe share price fell.\n\nA social history."
+
+
+def test_page_report(spark, scratch_dir):
+    # Made-up pages, among them an empty and a repeated one.
+    rows = [(1, "u", "<p>é\n x</p>"), (2, None, None), (3, "v", ""), (3, "v", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("main", F.lit(1))
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    found = sorted(map(tuple, jobs.extract_page_text(spark, scratch_dir).collect()), key=str)
+    assert found == [(1, "u", "é x", 3), (2, None, "", 0), (3, "v", "", 0), (3, "v", "", 0)]
+    assert page_text.extract_text(pages.limit(0)).count() == 0
