@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlake.llm.shipping import ship_package
+from carlake.plans.workspace import shared_dir
 
 ERRORS = 0.05
 #: Items with fewer words and characters than these must stand between word bounds.
@@ -153,17 +154,22 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A hit has ``item_id``, ``distance`` (edits) and ``start`` and ``end`` in the text
     in lower case with single blanks.  The items are searched in blocks of
-    bounded size; each block adds a column of hits to the same pass over the
-    documents.  Null texts and null or empty items match nothing.  Repeated items are each
+    bounded size, with a pass over the documents for each, so that a worker never holds
+    more than one block.  Null texts and null or empty items match nothing.  Repeated items are each
     reported.
     """
     ship_package(docs.sparkSession)
-    found = []
+    shared_dir(docs.sparkSession)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    shared = None
     for ids, items in _blocks(benchmark):
+        if shared:
+            rows = rows.checkpoint()
+            shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast((ids, ItemSearch(items)))
-        found.append(_hits_of(shared))
-    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    return docs.select(doc, F.concat(*[search(F.col("text")) for search in found]).alias("hits"))
+        hits = _hits_of(shared)(F.col("doc.text"))
+        rows = rows.select("doc", (F.concat("hits", hits) if "hits" in rows.columns else hits).alias("hits"))
+    return rows
 
 
 def _hits_of(shared):

@@ -6,8 +6,9 @@ on its surroundings, so equal passages give equal anchors wherever they stand,
 and at least one of any four neighbouring runs is chosen.  A text's
 fingerprint lists its anchors in text order, whole texts of any length.
 
-Words are runs without white space, cut every twelve characters, so that text
-without blanks still gets several.  Markers before and after the text let
+Words are runs without white space, cut every twelve characters.  In scripts that put
+no blanks between words, each character stands for itself, so that a change never
+shifts what follows.  Markers before and after the text let
 short texts share some anchors instead of all or none.  Null and blank texts
 have an empty fingerprint, and two empty fingerprints are alike.
 """
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from carlake.plans.workspace import shared_dir
 
-PIECE = r"[^\x20\x09-\x0D]{1,12}"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+PIECE = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,12}}|[{_UNSPACED}]"
 RUN = 5
 
 

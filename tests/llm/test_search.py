@@ -52,6 +52,15 @@ def test_short_items_and_items_without_blanks_are_found(spark):
     assert hits == {0: [(0, 0)], 1: [], 2: [(1, 0)], 3: [(2, 0)], 4: [(3, 1)], 5: [(4, 1)]}
 
 
+def test_items_of_several_passes_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1)
+    items = [prose(i, 12) for i in range(4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [(1, f"{items[3]} {items[0]}", "a"), (2, None, "a"), (3, items[2], "a")])
+    found = {r.doc.doc_id: {h.item_id for h in r.hits} for r in decontamination.find_items(docs, benchmark).collect()}
+    assert found == {1: {0, 3}, 2: set(), 3: {2}}
+
+
 def test_licence_places_as_by_plain_search(spark):
     phrases = [n.phrase.split() for n in licenses.BASE]
     texts = ["Released under the MIT License. x", "CC BY-NC, cc-by-nc; CC\nBY NC", "apache licenseé version 2", None, "",

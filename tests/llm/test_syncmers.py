@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert syncmers.edited_fingerprints(docs.limit(0)).count() == 0
     one = syncmers.edited_fingerprints(documents(spark, [(7, "abcd", "a")])).first()
     assert one.edited == "abab" and hashlib.sha256(one.edited.encode()).hexdigest()
+
+
+def test_a_character_put_before_a_text_without_blanks_changes_little(spark):
+    rng = random.Random(8)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    rows = spark.createDataFrame([(text, "\u4e00" + text)], "a string, b string")
+    found = rows.select(syncmers.likeness(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b")))).first()[0]
+    assert 0.9 < found < 1
