@@ -61,8 +61,10 @@ def parse_decimal(c, to: str = "double") -> Column:
 
 
 def parse_whole_dollars(c) -> Column:
-    """Decimal text truncated toward zero to a whole number, else null (also beyond a long)."""
-    return F.when(is_decimal_text(c), _col(c).try_cast("double").try_cast("long"))
+    """Decimal text truncated toward zero to a whole number, as a double so that it may be of any size, else null."""
+    number = parse_decimal(c)
+    # Beyond a double's range the remainder is no number.
+    return F.nullif(number - number % 1, F.lit(float("nan")))
 
 
 def _extract(c, pattern: str, to: str) -> Column:

@@ -3,7 +3,7 @@ WITH accepted AS (
   SELECT model_name, price,
          CAST(power AS DOUBLE) AS horsepower,
          CASE WHEN coalesce(regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?'), false)
-              THEN CAST(trunc(TRY_CAST(price AS DOUBLE)) AS BIGINT) END AS price_int,
+              THEN trunc(TRY_CAST(price AS DOUBLE)) END AS price_int,
          CAST(floor(ln(CAST(power AS DOUBLE)) / ln(1.1)) AS BIGINT) AS bin_hp,
          CAST(floor(ln(CAST(engine_displacement AS DOUBLE)) / ln(1.1)) AS BIGINT) AS bin_disp
   FROM listing_store

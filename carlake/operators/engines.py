@@ -110,7 +110,7 @@ ENGINE_GROUPS_SQL = r"""
 WITH accepted AS (
   SELECT model_name,
          CASE WHEN price RLIKE '^[+-]?[0-9]+(\\.[0-9]+)?\\z'
-              THEN TRY_CAST(TRY_CAST(price AS DOUBLE) AS BIGINT) END AS price_int,
+              THEN NULLIF(TRY_CAST(price AS DOUBLE) - TRY_CAST(price AS DOUBLE) % 1, DOUBLE('NaN')) END AS price_int,
          CAST(power AS DOUBLE) AS horsepower,
          CAST(engine_displacement AS DOUBLE) AS displacement
   FROM {table}

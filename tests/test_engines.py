@@ -173,3 +173,11 @@ def test_restrict_to_makes_never_repeats_rows(spark, sf01):
     stats = models.model_stats(store)
     makes = store.select("make_name").union(store.select("make_name"))
     assert models.restrict_to_makes(stats, makes).count() == stats.count()
+
+
+def test_huge_prices_count_in_the_mean(spark):
+    rows = stored_listings(spark, [{"price": p, "power": 100.0, "engine_displacement": 2000.0, "model_name": "q"}
+                                   for p in ("99999999999999999999", "1.9")])
+    rows.createOrReplaceTempView("huge_prices")
+    for report in (engines.engine_bin_stats(rows), engines.engine_groups_sql(spark, "huge_prices")):
+        assert report.first().avg_price == (1e20 + 1) / 2

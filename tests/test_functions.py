@@ -136,6 +136,6 @@ def test_name_forms_equal_the_plain_regular_expressions(spark, texts):
         assert (r.n, r.t) == (r.rn, r.rt)
 
 
-def test_whole_dollars_beyond_a_long_are_null(spark):
-    prices = spark.createDataFrame([("99999999999999999999",), ("-12.9",)], "price string")
-    assert [r[0] for r in prices.select(parse_whole_dollars("price")).collect()] == [None, -12]
+def test_whole_dollars_of_any_size(spark):
+    prices = spark.createDataFrame([("99999999999999999999",), ("-12.9",), ("9" * 400,)], "price string")
+    assert [r[0] for r in prices.select(parse_whole_dollars("price")).collect()] == [1e20, -12, None]
