@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 TASK_EDGES = 500_000
 
 
+def packed(df: DataFrame, task_rows: int = TASK_EDGES) -> DataFrame:
+    """``df`` from a checkpoint, read by one task for about every ``task_rows`` rows.
+
+    What many tasks made may be small.  Read by as many, it would leave the next shuffle
+    with little but empty and tiny blocks.
+    """
+    df = df.checkpoint()
+    return df.coalesce(df.count() // task_rows + 1)
+
+
 def _undirected(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Both directions of each pair, without self loops or repeats, hash-partitioned by ``a``.
 
