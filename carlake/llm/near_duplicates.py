@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from carlake.llm.rolling import Stretches, mix
 from carlake.llm.shipping import ship_package
-from carlake.operators.graph import connected_components
+from carlake.operators.graph import connected_components, packed
 from carlake.operators.joins import broadcast_if_small
 from carlake.plans.workspace import shared_dir
 
@@ -244,7 +244,7 @@ def _sharing_rare(rare: DataFrame, parts: DataFrame, threshold: float) -> DataFr
     """Pairs from different parts that share a rare shingle and may be similar enough."""
     percent = round(threshold * 100)
     named, several = _apart(rare, parts)
-    rows = named.join(several, "shingle").checkpoint()
+    rows = packed(named.join(several, "shingle"))
     # Members of a shingle's largest part are compared with the others only.
     x, y = rows.where("part <> home").alias("x"), rows.alias("y")
     # The most shingles that can be common if this is the first one.
@@ -288,10 +288,10 @@ def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
     """``parts`` (``id``, ``part``) after links between them; only the parts themselves form a graph."""
     ends = links.join(parts.select(F.col("id").alias("a"), F.col("part").alias("part_a")), "a").join(
         parts.select(F.col("id").alias("b"), F.col("part").alias("part_b")), "b")
-    merged = connected_components(parts.select(F.col("part").alias("id")), ends.select(
-        F.col("part_a").alias("a"), F.col("part_b").alias("b")))
-    return parts.join(merged.select(F.col("id").alias("part"), "component"), "part").select(
-        "id", F.col("component").alias("part")).checkpoint()
+    merged = connected_components(parts.select(F.col("part").alias("id")), packed(ends.select(
+        F.col("part_a").alias("a"), F.col("part_b").alias("b"))))
+    return packed(parts.join(merged.select(F.col("id").alias("part"), "component"), "part").select(
+        "id", F.col("component").alias("part")))
 
 
 def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -306,8 +306,8 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     ship_package(docs.sparkSession)
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    described = texts.mapInPandas(
-        _describe(words), "id long, n long, same binary, signature binary").checkpoint()
+    described = packed(texts.mapInPandas(
+        _describe(words), "id long, n long, same binary, signature binary"), 200_000)
     named = described.where(F.col("id").isNotNull() & (F.col("n") > 0))
     firsts = named.groupBy("same").agg(F.min("id").alias("first"))
     members = named.join(firsts, "same").select("id", "first")
@@ -316,7 +316,7 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
         F.col("same") == F.col("own")).select("id", "n", "signature").dropDuplicates(["id", "signature"])
 
     plain = classes.select("*", F.lit(0).cast("long").alias("part"), F.lit(None).cast("binary").alias("sketch"))
-    found = _orders(plain).mapInPandas(_neighbours(threshold, False), "a long, b long").distinct().checkpoint()
+    found = packed(_orders(plain).mapInPandas(_neighbours(threshold, False), "a long, b long").distinct())
     pairs = found.where("a <> b")
     touched = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
@@ -326,25 +326,27 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
             yield pd.DataFrame({"id": frame["id"], "set": [s.tobytes() for s in found],
                                 "sketch": [_sketch(s) if len(s) else None for s in found]})
 
-    sets = texts.join(broadcast_if_small(touched), "id").mapInPandas(
-        hashes, "id long, set binary, sketch binary").where("sketch IS NOT NULL").checkpoint()
-    links = _confirmed(pairs, sets, threshold)
-    parts = connected_components(touched, links).withColumnRenamed("component", "part").checkpoint()
-    found = (_orders(classes.join(parts, "id").join(sets.select("id", "sketch"), "id"))
-             .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct().checkpoint())
+    sets = packed(texts.join(broadcast_if_small(touched), "id").mapInPandas(
+        hashes, "id long, set binary, sketch binary").where("sketch IS NOT NULL"), 10_000)
+    links = packed(_confirmed(pairs, sets, threshold))
+    parts = packed(connected_components(touched, links).withColumnRenamed("component", "part"))
+    found = packed(_orders(classes.join(parts, "id").join(sets.select("id", "sketch"), "id"))
+                   .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct())
     crowded = found.where("a = b").select(F.col("a").alias("id"))
-    rare = _rare_shingles(sets.join(crowded, "id", "left_semi"), threshold).checkpoint()
-    likely = _likely(_with_home(rare, parts), sets, threshold)
-    near = found.where("a <> b").union(likely).distinct().join(pairs, ["a", "b"], "left_anti")
-    parts = _joined(parts, _confirmed(near, sets, threshold))
-    parts = _joined(parts, _confirmed(_likely(_sharing_rare(rare, parts, threshold), sets, threshold), sets, threshold))
+    rare = _rare_shingles(sets.join(crowded, "id", "left_semi"), threshold)
+    rare = packed(rare)
+    likely = packed(_likely(packed(_with_home(rare, parts)), sets, threshold))
+    near = packed(found.where("a <> b").union(likely).distinct().join(pairs, ["a", "b"], "left_anti"))
+    parts = _joined(parts, packed(_confirmed(near, sets, threshold)))
+    rest = packed(_likely(packed(_sharing_rare(rare, parts, threshold)), sets, threshold))
+    parts = _joined(parts, packed(_confirmed(rest, sets, threshold)))
 
     # Rows that repeat an id with different sets link their classes.
     several = members.groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b")
     through = members.join(several.select("id", "a"), "id").where("first <> a").select("a", F.col("first").alias("b"))
-    groups = firsts.select(F.col("first").alias("id")).distinct().join(parts, "id", "left").select(
-        "id", F.coalesce("part", "id").alias("part"))
-    groups = _joined(groups, through).withColumnRenamed("id", "first")
+    groups = packed(firsts.select(F.col("first").alias("id")).distinct().join(parts, "id", "left").select(
+        "id", F.coalesce("part", "id").alias("part")))
+    groups = _joined(groups, packed(through)).withColumnRenamed("id", "first")
     component = members.join(groups, "first").select("id", F.col("part").alias("component")).distinct()
     return (described.select("id", "n").join(component, "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
