@@ -49,7 +49,7 @@ _VALUE_BYTES = np.r_[0:8:2, 8:VALUES + 4]
 #: Neighbours looked at on each side.
 REACH = 64
 #: Bits of a shingle's hash by which its frequency is looked up.
-COUNTED = 18
+COUNTED = 20
 #: Most similar neighbours that the first search compares, per order.
 FIRST = 2
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -195,29 +195,26 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
         for frame in frames:
             slots = np.frombuffer(b"".join(frame["set"]), np.uint64) >> shift
             total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        slot = np.flatnonzero(total > 1)  # what is frequent shows in a single task already
+        slot = np.flatnonzero(total)
         yield pd.DataFrame({"slot": slot, "n": total[slot]})
 
     counts = (sets.select("set").mapInPandas(count, "slot long, n long")
-              .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # a row per slot at most
+              .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow())  # a row per slot at most
     often = np.zeros(1 << COUNTED, np.int64)
-    often[counts["slot"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(often)
 
     def rarest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found, sizes = [np.empty(0, np.uint64)], []
-            for data in frame["set"]:
+            out = []
+            for key, data in zip(frame["id"], frame["set"]):
                 s = np.frombuffer(data, np.uint64)
                 take = len(s) - -(-percent * len(s) // 100) + 1
-                found.append(s[np.lexsort((s, shared.value[s >> shift]))[:take]])
-                sizes.append(len(s))
-            taken = [len(f) for f in found[1:]]
-            yield pd.DataFrame({
-                "shingle": np.concatenate(found).view(np.int64),
-                "place": np.concatenate([np.arange(len(f)) for f in found]),
-                "n": np.repeat(np.array(sizes, np.int64), taken),
-                "id": np.repeat(frame["id"].to_numpy(), taken)})
+                count = shared.value[s >> shift]
+                first = np.lexsort((s, count))[:take]
+                place = np.flatnonzero(count[first])  # what no other set has links nothing
+                out.append(pd.DataFrame({"shingle": s[first[place]].view(np.int64), "place": place, "n": len(s), "id": key}))
+            yield pd.concat(out) if out else pd.DataFrame(columns=["shingle", "place", "n", "id"])
 
     rare = sets.select("id", "set").mapInPandas(rarest, "shingle long, place long, n long, id long")
     again = rare.groupBy("shingle").agg((F.min("id") < F.max("id")).alias("again")).where("again").select("shingle")
