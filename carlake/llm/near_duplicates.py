@@ -50,6 +50,8 @@ _VALUE_BYTES = np.r_[0:8:2, 8:VALUES + 4]
 REACH = 64
 #: Bits of a shingle's hash by which its frequency is looked up.
 COUNTED = 20
+#: These counts travel in so many rows.
+COUNT_ROWS = 1024
 #: Most similar neighbours that the first search compares, per order.
 FIRST = 2
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -195,13 +197,17 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
         for frame in frames:
             slots = np.frombuffer(b"".join(frame["set"]), np.uint64) >> shift
             total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        slot = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slot, "n": total[slot]})
+        yield pd.DataFrame({"part": range(COUNT_ROWS), "counts": [c.tobytes() for c in np.split(total, COUNT_ROWS)]})
 
-    counts = (sets.select("set").mapInPandas(count, "slot long, n long")
-              .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow())  # a row per slot at most
-    often = np.zeros(1 << COUNTED, np.int64)
-    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+
+    counts = sets.select("set").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(
+        add, "part int, counts binary").toArrow().sort_by("part")  # of fixed size
+    often = np.frombuffer(b"".join(counts["counts"].to_pylist()), np.int64)
+    # A single set's shingles link nothing.
+    often = np.where(often > 1, often, 0) if len(often) else np.zeros(1 << COUNTED, np.int64)
     shared = sets.sparkSession.sparkContext.broadcast(often)
 
     def rarest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -330,7 +336,7 @@ def group_documents(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     found = packed(_orders(classes.join(parts, "id").join(sets.select("id", "sketch"), "id"))
                    .mapInPandas(_neighbours(threshold, True), "a long, b long").distinct())
     crowded = found.where("a = b").select(F.col("a").alias("id"))
-    rare = _rare_shingles(sets.join(crowded, "id", "left_semi"), threshold)
+    rare = _rare_shingles(packed(sets.join(broadcast_if_small(crowded), "id", "left_semi"), 10_000), threshold)
     rare = packed(rare)
     likely = packed(_likely(packed(_with_home(rare, parts)), sets, threshold))
     near = packed(found.where("a <> b").union(likely).distinct().join(pairs, ["a", "b"], "left_anti"))
