@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlake.functions import utc_date
 from carlake.operators import (
     cleaning,
     clusters,
+    engine_specs,
     engines,
     estimates,
     history,
@@ -29,15 +31,17 @@ from carlake.operators import (
     profiling,
     quality,
     sampling,
+    supply,
+    vin_checks,
 )
 from carlake.operators.cleaning import conform_store
-from carlake.plans import compaction, loads
+from carlake.plans import compaction, listing_history, loads, withdrawals
 from carlake.plans.workspace import new_run_dir
 from carlake.schema import CLEANING_INPUT_COLUMNS
 from carlake.sources import catalog, csv
 from carlake.sources.tables import read_cleaned, read_table, table_path, write_by_year
 from carlake.streaming import listings as listing_streams
-from carlake.streaming import price_alerts
+from carlake.streaming import dealer_alerts, price_alerts
 
 # Defaults of the scheduled runs.
 CHUNK_YEAR = 2018
@@ -45,6 +49,8 @@ MAKE_TEXT = "Tar"
 RELOAD_YEARS = (2018, 2019)
 #: Listings that landed before this time train the price model; it predicts the others.
 TRAIN_BEFORE = "2020-11-01 00:00:00"
+#: Month (UTC) whose landings are withdrawn as faulty.
+FAULTY_MONTH = "2020-06-01"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +111,25 @@ def merge_into_listing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned(spark, path)
 
 
+def withdraw_faulty_exports(spark: SparkSession, data_dir: str, month: str = FAULTY_MONTH) -> DataFrame:
+    """Merge all raw listings into the stored table, then take out those that landed in ``month``; return the table."""
+    path, kept = _seed_with_store(spark, data_dir), new_run_dir(spark, "replaced")
+    raw = _raw(spark, data_dir)
+    withdrawals.keep_replaced_rows(raw, path, kept)
+    loads.merge_listings(cleaning.clean_listings(raw), path)
+    faulty = F.trunc(utc_date(raw, "ingested_at"), "month") == F.lit(month).cast("date")
+    for _ in range(2):  # the second withdrawal finds nothing left to undo
+        withdrawals.withdraw_listings(raw.where(faulty), raw.where(~faulty), kept, path)
+    return read_cleaned(spark, path)
+
+
+def fill_missing_engine_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored table with missing engine figures filled in as a new table; return it."""
+    path = new_run_dir(spark, "completed")
+    engine_specs.fill_missing_engine_specs(_store(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def compact_listing_table(spark: SparkSession, data_dir: str, loads_kept: int = 4) -> DataFrame:
     """Store the table in several appended loads, merge their files, and count them per year."""
     path = new_run_dir(spark, "stored")
@@ -417,8 +442,28 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_alerts.read_price_drop_alerts(spark, f"{run}/alerts")
 
 
+def stream_silent_dealer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dealers without new rows for more than 30 days, from a stream of raw rows in any order."""
+    run = new_run_dir(spark, "stream-silent-dealers")
+    _await(dealer_alerts.start_silent_dealer_alerts(
+        _stream_of(spark, data_dir, "car_listings"), f"{run}/dealers", f"{run}/checkpoint"))
+    return dealer_alerts.read_silent_dealer_alerts(spark, f"{run}/dealers")
+
+
 # ---------------------------------------------------------------- histories and dealers
 
+def build_listing_history(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Store the history of all raw listings from several deliveries, the last of them given twice; return it."""
+    path = new_run_dir(spark, "listing-history")
+    raw = _raw(spark, data_dir)
+    # Export files of all days are dealt to the deliveries, so later ones hold earlier sightings.
+    delivery = F.pmod(F.xxhash64("source_file"), F.lit(deliveries))
+    listing_history.start_listing_history(raw.where(delivery == 0), path)
+    for i in [*range(1, deliveries), deliveries - 1]:
+        listing_history.extend_listing_history(raw.where(delivery == i), path)
+    return listing_history.read_listing_history(spark, path)
+
+
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last price and days on market of raw listings landed more than once."""
     return history.listing_price_changes(_raw(spark, data_dir))
@@ -467,6 +512,21 @@ def sell_through_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sell_through_report(_store(spark, data_dir), _raw(spark, data_dir))
 
 
+def option_price_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cars with each option cost against the same cars without it."""
+    return market.option_price_premiums(_raw(spark, data_dir))
+
+
+def daily_market_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars on offer per day and make, with those that came and those about to go."""
+    return supply.daily_market_supply(_raw(spark, data_dir))
+
+
+def verify_listings_by_vin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings whose make or model year is missing or contradicts their VIN."""
+    return vin_checks.verify_listings_by_vin(_raw(spark, data_dir))
+
+
 def predict_listing_prices(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """Train and store a price model on earlier listings; predict the prices of later ones with it."""
     path = new_run_dir(spark, "price-model")

@@ -17,7 +17,7 @@ writing are one Spark plan instead of one pass per year.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -99,9 +99,14 @@ def reload_years(raw: DataFrame, path: str, years: Sequence[int]) -> None:
     held = {int(r["year"]) for r in held_years(spark, path).where(F.col("year").isin(list(wanted))).collect()}
     write_by_year(clean_listings(raw, years=years), path, mode="overwrite")
     # Only years with rows replace their partition; the others get an empty one.
-    nothing = read_cleaned(spark, path).drop("year").limit(0)
-    for year in sorted((wanted & held) - found):
-        spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path}/year={year}")
+    clear_years(spark, path, (wanted & held) - found)
+
+
+def clear_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
+    """Leave the partitions of ``years`` without rows."""
+    nothing = read_cleaned(spark, path).drop("year").schema
+    for year in sorted(years):
+        spark.createDataFrame([], nothing).write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def held_years(spark: SparkSession, path: str) -> DataFrame:
