@@ -10,8 +10,9 @@ Kelvin sign) are still deleted.
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters kept in a name: ASCII letters, ASCII digits and white space.
 NAME_DELETE_PATTERN = r"[^a-zA-Z0-9\s]"
@@ -59,3 +60,21 @@ def normalize_text(c) -> Column:
 def truncate_text(c, width: int) -> Column:
     """First ``width`` characters (code points) of a string; null stays null."""
     return F.substring(_col(c), 1, width)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """128-bit digest of all columns of ``df``, which must be numbers, texts, dates or times; equal rows have equal ones.
+
+    It stands for a wide row where rows are compared, so that only the digest is shuffled.
+    """
+    def text(name: str) -> Column:
+        c, kind = F.col(name), df.schema[name].dataType
+        if isinstance(kind, T.TimestampType):
+            c = F.unix_micros(c)  # local times may occur twice
+        elif isinstance(kind, (T.FloatType, T.DoubleType)):
+            c = c + F.lit(0.0).cast(kind)  # -0.0 equals 0.0
+        return c.cast("string")
+
+    # Lengths keep neighbouring values apart, and a missing value has none.
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.octet_length(text(c)).cast("string"), F.lit(":"), text(c)), F.lit("-"))
+                            for c in df.columns]))

@@ -29,8 +29,8 @@ from carlake.functions import (
     is_positive,
     normalize_name,
     parse_int,
+    row_digest,
 )
-from carlake.operators.joins import broadcast_if_small
 from carlake.operators.models import JUNK_MODELS
 from carlake.schema import CLEANING_INPUT_COLUMNS
 
@@ -119,44 +119,23 @@ def listing_quality_report(raw: DataFrame) -> DataFrame:
                   .select("column_name", "rows", "null_count", "unparsable_count"))
 
 
-def _rows_of_repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key (nulls equal) occurs on two or more rows.
-
-    Identical rows always share their key, so whole-row comparisons only
-    matter inside repeated keys.  The keys are counted on the narrow key
-    columns alone, and the wide rows are filtered by a semi-join that
-    broadcasts the repeated keys when they are measured to be few, so the
-    wide rows are not shuffled for the filter.
-    """
-    repeated = broadcast_if_small(
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-          .where(F.col("_n") >= 2)
-          .select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(repeated[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(repeated, cond, "left_semi")
-
-
 def duplicate_vin_report(raw: DataFrame) -> DataFrame:
     """``(year, vin)`` pairs with two or more raw rows: rows, listing ids, exact repeats.
 
-    Whole rows are counted by an exact grouping on every column, applied only
-    to the rows of repeated keys.
+    One pass; whole rows are compared by a digest, so texts aren't shuffled.
     """
-    keyed = (raw.where(F.col("vin").isNotNull())
-                .withColumn("_year", parse_int("year"))
-                .where(F.col("_year").isNotNull()))
-    candidates = _rows_of_repeated_keys(keyed, ["_year", "vin"])
-    whole_rows = candidates.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_listing = (whole_rows.groupBy("_year", "vin", "listing_id")
+    rows = raw.where(F.col("vin").isNotNull()).select(
+        parse_int("year").alias("year"), "vin", "listing_id", row_digest(raw).alias("_row"))
+    whole_rows = (rows.where(F.col("year").isNotNull())
+                  .groupBy("year", "vin", "listing_id", "_row").agg(F.count(F.lit(1)).alias("_n")))
+    per_listing = (whole_rows.groupBy("year", "vin", "listing_id")
                    .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct")))
-    return (per_listing.groupBy("_year", "vin")
+    return (per_listing.groupBy("year", "vin")
             .agg(F.sum("_n").alias("rows"),
                  F.count(F.lit(1)).alias("listing_ids"),
                  F.sum("_distinct").alias("_distinct"))
-            .select(F.col("_year").alias("year"), "vin", "rows", "listing_ids",
+            .where(F.col("rows") >= 2)
+            .select("year", "vin", "rows", "listing_ids",
                     (F.col("rows") - F.col("_distinct")).alias("exact_repeats")))
 
 
@@ -192,34 +171,23 @@ def cleaned_table_check(store: DataFrame) -> DataFrame:
 
     ``duplicate_keys`` counts ``(year, vin)`` pairs (year as stored, null VINs
     one key) on more than one row; ``exact_repeats`` is rows minus distinct
-    whole rows.  Counts and flags come from one pass over narrow columns;
-    whole rows are compared exactly, but only within repeated keys, the
-    only place identical rows can be.
+    whole rows.  All of it comes from one pass; whole rows are compared by a
+    digest, which also spreads the rows without a VIN.
     """
     year = F.col("year").cast("string")
-    flagged = store.select(
-        year.alias("_year"), "vin",
-        (~F.coalesce(is_integer_text(year), F.lit(False))).cast("long").alias("_bad_year"),
-        (~F.coalesce(is_decimal_text("price"), F.lit(False))).cast("long").alias("_bad_price"),
-        F.coalesce(F.col("model_name").isin(*JUNK_MODELS), F.lit(False))
-         .cast("long").alias("_junk"))
-    per_key = (flagged.groupBy("_year", "vin")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("_bad_year").alias("bad_years"),
-                    F.sum("_bad_price").alias("bad_prices"), F.sum("_junk").alias("junk_models")))
-    counts = per_key.select(
-        "n", "bad_years", "bad_prices", "junk_models",
-        F.when(F.col("n") > 1, F.col("n")).otherwise(0).alias("repeated_rows"),
-        F.lit(0).cast("long").alias("distinct_repeated"))
-    repeated = (_rows_of_repeated_keys(store.withColumn("_year", year), ["_year", "vin"])
-                .drop("_year").distinct()
-                .select(*[F.lit(0).cast("long").alias(c) for c in
-                          ("n", "bad_years", "bad_prices", "junk_models", "repeated_rows")],
-                        F.lit(1).cast("long").alias("distinct_repeated")))
-    both = counts.unionByName(repeated)
-    return both.agg(
+    flags = {
+        "bad_years": ~F.coalesce(is_integer_text(year), F.lit(False)),
+        "bad_prices": ~F.coalesce(is_decimal_text("price"), F.lit(False)),
+        "junk_models": F.coalesce(F.col("model_name").isin(*JUNK_MODELS), F.lit(False)),
+    }
+    rows = store.select(year.alias("_year"), "vin", row_digest(store).alias("_row"),
+                        *[f.cast("long").alias(n) for n, f in flags.items()])
+    whole_rows = rows.groupBy("_year", "vin", "_row").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in flags])
+    per_key = whole_rows.groupBy("_year", "vin").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"), *[F.sum(n).alias(n) for n in flags])
+    return per_key.agg(
         _total("n").alias("rows"),
         F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_keys"),
-        (_total("repeated_rows") - _total("distinct_repeated")).alias("exact_repeats"),
-        _total("bad_years").alias("bad_years"),
-        _total("bad_prices").alias("bad_prices"),
-        _total("junk_models").alias("junk_models"))
+        (_total("n") - _total("distinct_rows")).alias("exact_repeats"),
+        *[_total(n).alias(n) for n in flags])

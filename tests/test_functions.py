@@ -1,5 +1,7 @@
 """Scalar expressions: name forms, integer and decimal text, engine figures, cells."""
 
+from datetime import datetime
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +19,7 @@ from carlake.functions import (
     parse_decimal,
     parse_int,
     parse_whole_dollars,
+    row_digest,
 )
 
 
@@ -139,3 +142,14 @@ def test_name_forms_equal_the_plain_regular_expressions(spark, texts):
 def test_whole_dollars_of_any_size(spark):
     prices = spark.createDataFrame([("99999999999999999999",), ("-12.9",), ("9" * 400,)], "price string")
     assert [r[0] for r in prices.select(parse_whole_dollars("price")).collect()] == [1e20, -12, None]
+
+
+def test_row_digests_are_equal_where_rows_are(spark):
+    base = ("a", "b", 1.5, datetime(2020, 1, 1, 0, 0, 0, 1))
+    rows = [base, base, ("ab", "", *base[2:]), ("", "ab", *base[2:]), (None, "ab", *base[2:]), ("ab", None, *base[2:]),
+            (*base[:3], datetime(2020, 1, 1, 0, 0, 0, 2)), (*base[:2], 0.0, None), (*base[:2], -0.0, None), (None,) * 4]
+    df = spark.createDataFrame(rows, "a string, b string, c double, d timestamp")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert [digests.index(d) for d in digests] == [0, 0, 2, 3, 4, 5, 6, 7, 7, 9]
+    local = df.withColumn("d", F.col("d").cast("timestamp_ntz"))
+    assert local.select(row_digest(local)).distinct().count() == 8
