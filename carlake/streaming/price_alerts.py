@@ -9,35 +9,33 @@ restart replaces its folder, so no alert is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carlake.functions import parse_decimal
 
 BATCH_COLUMN = "alert_batch"
-_DAY = 86_400_000_000
 
 
-def _microseconds(time: str) -> Column:
-    """A time without a zone as microseconds since 1970."""
-    return F.expr(f"unix_date(cast({time} AS DATE)) * {_DAY} + hour({time}) * 3600000000L + minute({time}) * 60000000L"
-                  f" + cast(extract(SECOND FROM {time}) * 1000000 AS BIGINT)")
+def _steps(sightings: Column) -> Column:
+    """Each element but the last of an array that isn't empty, as ``a``, with the next one as ``b``."""
+    steps = F.size(sightings) - 1
+    return F.zip_with(F.slice(sightings, 1, steps), F.slice(sightings, 2, steps), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
-def _time(microseconds: str) -> Column:
-    return F.expr(f"cast(date_from_unix_date(cast(floor({microseconds} / {_DAY}) AS INT)) AS TIMESTAMP_NTZ)"
-                  f" + make_dt_interval(0, 0, 0, cast(pmod({microseconds}, {_DAY}) AS DECIMAL(18, 6)) / 1000000)")
+def once_per_time(sightings: Column) -> Column:
+    """Structs of ``at`` and ``price`` in order of time, one for each time."""
+    ordered = F.sort_array(sightings)
+    later = F.filter(_steps(ordered), lambda s: s["a"]["at"] < s["b"]["at"])
+    return F.concat(F.slice(ordered, 1, 1), later["b"])
 
 
-def price_drops(prices: dict[int, float]) -> list[tuple[int, float, float]]:
-    """Time, old and new price of each sighting that is cheaper than the one before it."""
-    return [(b, prices[a], prices[b]) for a, b in pairwise(sorted(prices)) if prices[b] < prices[a]]
+def price_drops(sightings: Column) -> Column:
+    """Time, old and new price of each of the ordered ``sightings`` that is cheaper than the one before it."""
+    cheaper = F.filter(_steps(sightings), lambda s: s["b"]["price"] < s["a"]["price"])
+    return F.transform(cheaper, lambda s: F.struct(
+        s["b"]["at"].alias("dropped_at"), s["a"]["price"].alias("old_price"), s["b"]["price"].alias("new_price")))
 
 
 def start_price_drop_alerts(raw: DataFrame, path: str, checkpoint: str, available_now: bool = True,
@@ -46,22 +44,11 @@ def start_price_drop_alerts(raw: DataFrame, path: str, checkpoint: str, availabl
 
     Only rows whose price is a decimal number above 0 count, and copies of a landing count once.
     """
-    def update(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        prices = dict(zip(*state.get)) if state.exists else {}
-        for frame in frames:
-            for moment, price in zip(frame["moment"], frame["price"]):
-                prices.setdefault(moment, price)
-        moments = sorted(prices)
-        state.update((moments, [prices[m] for m in moments]))
-        drops = price_drops(prices)
-        yield pd.DataFrame({"listing_id": [key[0]], **{
-            name: [[d[i] for d in drops]] for i, name in enumerate(("dropped", "old_price", "new_price"))}})
-
-    sightings = (raw.select("listing_id", F.col("ingested_at").cast("timestamp_ntz").alias("at"), parse_decimal("price").alias("price"))
-                 .where("price > 0").select("listing_id", _microseconds("at").alias("moment"), "price"))
-    alerts = sightings.groupBy("listing_id").applyInPandasWithState(
-        update, "listing_id string, dropped array<long>, old_price array<double>, new_price array<double>",
-        "moments array<long>, prices array<double>", "update", GroupStateTimeout.NoTimeout)
+    sightings = raw.select("listing_id", F.col("ingested_at").cast("timestamp_ntz").alias("at"),
+                           parse_decimal("price").alias("price")).where("price > 0")
+    alerts = (sightings.groupBy("listing_id").agg(F.collect_set(F.struct("at", "price")).alias("sightings"))
+              .withColumn("sightings", once_per_time(F.col("sightings")))
+              .select("listing_id", price_drops(F.col("sightings")).alias("alerts")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
@@ -76,8 +63,5 @@ def start_price_drop_alerts(raw: DataFrame, path: str, checkpoint: str, availabl
 
 def read_price_drop_alerts(spark: SparkSession, path: str) -> DataFrame:
     """All alerts that hold after the batches so far."""
-    columns = ("dropped", "old_price", "new_price")
-    latest = spark.read.parquet(path).groupBy("listing_id").agg(
-        F.max_by(F.struct(*columns), BATCH_COLUMN).alias("latest"))
-    alerts = latest.select("listing_id", F.explode(F.arrays_zip(*[f"latest.{c}" for c in columns])).alias("alert"))
-    return alerts.select("listing_id", "alert.*").select("listing_id", _time("dropped").alias("dropped_at"), "old_price", "new_price")
+    latest = spark.read.parquet(path).groupBy("listing_id").agg(F.max_by("alerts", BATCH_COLUMN).alias("alerts"))
+    return latest.select("listing_id", F.inline("alerts"))

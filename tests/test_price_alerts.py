@@ -39,3 +39,22 @@ def test_alerts_follow_the_order_of_landing_not_of_arrival(spark, scratch_dir, o
             price_alerts.start_price_drop_alerts(streams.file_stream(spark, land), alerts, state).awaitTermination()
         found = [tuple(r) for r in price_alerts.read_price_drop_alerts(spark, alerts).collect()]
         assert len(found) == len(set(found)) and set(found) == expected(rows[:end])
+
+
+def test_listings_are_brought_up_to_date_without_python(spark, scratch_dir):
+    """A call of Python for each listing would take most of the time."""
+    raw_listings(spark, [{"price": "10"}, {"price": "9"}]).write.parquet(f"{scratch_dir}/land")
+    query = price_alerts.start_price_drop_alerts(
+        streams.file_stream(spark, f"{scratch_dir}/land"), f"{scratch_dir}/alerts", f"{scratch_dir}/state")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_rows_of_one_time_count_once_in_any_order(spark, scratch_dir):
+    rows = [{"listing_id": "a", "price": p, "ingested_at": START + timedelta(days=d)} for d, p in ((0, "30"), (1, "10"), (1, "20"), (2, "15"))]
+    raw_listings(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/land")
+    price_alerts.start_price_drop_alerts(
+        streams.file_stream(spark, f"{scratch_dir}/land"), f"{scratch_dir}/alerts", f"{scratch_dir}/state").awaitTermination()
+    found = [tuple(r) for r in price_alerts.read_price_drop_alerts(spark, f"{scratch_dir}/alerts").collect()]
+    assert found == [("a", START + timedelta(days=1), 30, 10)]
