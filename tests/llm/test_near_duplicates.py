@@ -62,3 +62,18 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter({None: 2, 3: 2} | dict.fromkeys([1, 2, 4, 5, 7, 8, 9], 1))
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
+
+
+def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypatch):
+    """Texts on one template, each nearly similar enough to all others."""
+    template, compared, confirmed = prose(1, 150), [], near_duplicates._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    rows = [(i, f"{template} {prose(100 + i, 22)}", "a") for i in range(300)]
+    got = near_duplicates.group_documents(documents(spark, rows), words=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == groups(rows, 4)
+    assert sum(compared) < 10 * len(rows)
