@@ -1,5 +1,7 @@
 import os
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carlake.llm import language, toxicity
@@ -57,3 +59,14 @@ def test_near_copies_of_a_toxic_text_make_no_insults_of_its_words(spark):
     labelled = documents(spark, rows).withColumn("toxic", (F.col("doc_id") >= 1000).cast("int"))
     model = toxicity.learn_toxicity(labelled)
     assert model.score_words(["quintamber"])[0] < 0 < model.score_words(["blorgface"])[0]
+
+
+def test_many_texts_are_scored_in_little_memory():
+    model = toxicity.ToxicityModel(np.zeros(toxicity.SIGNS ** 3), -1.0)
+    texts = [prose(1, 400)] * 5000
+    tracemalloc.start()
+    measures = model.measure(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert measures.shape == (5000, 3) and (measures == measures[0]).all()
+    assert peak < 20e6
