@@ -77,3 +77,11 @@ def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypat
     got = near_duplicates.group_documents(documents(spark, rows), words=4).collect()
     assert {r.doc_id: r.component_id for r in got} == groups(rows, 4)
     assert sum(compared) < 10 * len(rows)
+
+
+def test_only_texts_that_may_be_alike_are_put_in_order(spark):
+    texts = [prose(i, 60) for i in range(100)]
+    sets = [near_duplicates.shingle_set(t, 4) for t in [*texts, texts[0] + " more"]]
+    rows = [(i, len(s), near_duplicates._signature(s)) for i, s in enumerate(sets)]
+    placed = near_duplicates._orders(spark.createDataFrame(rows, "id long, n long, signature binary")).collect()
+    assert {0, 100} <= {r.id for r in placed} and len(placed) < 50
