@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from carlake.llm import near_duplicates
@@ -85,3 +86,10 @@ def test_only_texts_that_may_be_alike_are_put_in_order(spark):
     rows = [(i, len(s), near_duplicates._signature(s)) for i, s in enumerate(sets)]
     placed = near_duplicates._orders(spark.createDataFrame(rows, "id long, n long, signature binary")).collect()
     assert {0, 100} <= {r.id for r in placed} and len(placed) < 50
+
+
+def test_few_sets_are_handled_at_once():
+    frames = [pd.DataFrame({"id": range(start, start + n)}) for start, n in ((0, 1200), (1200, 0), (1200, 3))]
+    parts = list(near_duplicates._slices(iter(frames)))
+    assert max(map(len, parts)) <= near_duplicates.SETS
+    assert [i for p in parts for i in p["id"]] == list(range(1203))

@@ -70,3 +70,13 @@ def test_many_texts_are_scored_in_little_memory():
     tracemalloc.stop()
     assert measures.shape == (5000, 3) and (measures == measures[0]).all()
     assert peak < 20e6
+
+
+def test_memory_for_languages_stays_small_with_many_texts():
+    texts = [prose(i, 400).encode() for i in range(2000)]  # 4 MB
+    filters = language.LanguageFilters({"xx": np.arange(1000, dtype=np.uint32)})
+    tracemalloc.start()
+    filters.hits(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
