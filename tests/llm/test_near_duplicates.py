@@ -88,6 +88,18 @@ def test_only_texts_that_may_be_alike_are_put_in_order(spark):
     assert {0, 100} <= {r.id for r in placed} and len(placed) < 50
 
 
+def test_shingles_that_stand_in_one_part_are_left_out(spark):
+    texts = [prose(i, 60) for i in range(20)]
+    found = [near_duplicates.shingle_set(t, 4).tobytes() for t in [*texts, texts[0] + " more"]]
+    sets = spark.createDataFrame(list(enumerate(found)), "id long, set binary")
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    parts = sets.select("id", F.col("id").alias("part"))
+    apart = near_duplicates._rare_shingles(sets, parts, 0.8).collect()
+    assert {r.id for r in apart} == {0, 20}
+    joined = parts.withColumn("part", F.col("part") % 20)
+    assert near_duplicates._rare_shingles(sets, joined, 0.8).count() == 0
+
+
 def test_few_sets_are_handled_at_once():
     frames = [pd.DataFrame({"id": range(start, start + n)}) for start, n in ((0, 1200), (1200, 0), (1200, 3))]
     parts = list(near_duplicates._slices(iter(frames)))
