@@ -105,3 +105,16 @@ def test_few_sets_are_handled_at_once():
     parts = list(near_duplicates._slices(iter(frames)))
     assert max(map(len, parts)) <= near_duplicates.SETS
     assert [i for p in parts for i in p["id"]] == list(range(1203))
+
+
+def test_few_texts_at_once_go_to_python(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield pd.DataFrame({"n": [len(frame)]})
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name, None)
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    found = near_duplicates._computed(spark.range(0, 1700, 1, 1).mapInPandas(sizes, "n long")).collect()
+    assert sum(r.n for r in found) == 1700 and max(r.n for r in found) <= near_duplicates.SETS
+    assert spark.conf.get(name, None) == before
