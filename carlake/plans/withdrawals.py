@@ -10,7 +10,7 @@ apart where they are read, so that only few rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carlake.functions import parse_int
@@ -39,10 +39,21 @@ def keep_replaced_rows(raw: DataFrame, path: str, kept: str) -> None:
     _having_key(read_cleaned(raw.sparkSession, path), keys).write.parquet(kept)
 
 
-def _differing_years(wanted: DataFrame, found: DataFrame) -> list[int]:
-    """Model years in which two sets of cleaned rows differ, repeats counted."""
-    both = wanted.withColumn("n", F.lit(1)).unionByName(found.withColumn("n", F.lit(-1)))
-    differing = both.groupBy(*CLEANED_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0")
+def _changes(stored: DataFrame, wanted: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``keys`` shall have, with ``change`` 1, and those that they have in ``stored``, with -1.
+
+    Some stored rows without such a key are among them, with 0.  ``keys`` are distinct.
+    """
+    rows = mark_possible_matches(stored, ["year", "vin"], keys).where("possible")
+    keys = keys.select(F.col("year").alias("_k_year"), F.col("vin").alias("_k_vin"))
+    found = rows.join(keys, (rows["year"] == keys["_k_year"]) & rows["vin"].eqNullSafe(keys["_k_vin"]), "left").select(
+        *CLEANED_COLUMNS, F.when(F.col("_k_year").isNotNull(), -1).otherwise(0).alias("change"))
+    return wanted.withColumn("change", F.lit(1)).unionByName(found)
+
+
+def _differing_years(changes: DataFrame) -> list[int]:
+    """Model years in which the wanted rows differ from the stored ones, repeats counted."""
+    differing = changes.groupBy(*CLEANED_COLUMNS).agg(F.sum("change").alias("n")).where("n != 0")
     return [r["year"] for r in differing.select("year").distinct().collect()]
 
 
@@ -60,17 +71,18 @@ def withdraw_listings(faulty: DataFrame, others: DataFrame, kept: str, path: str
         clean_listings(_having_key(others, keys)).write.parquet(f"{stage}/cleaned")
         cleaned = spark.read.parquet(f"{stage}/cleaned").select(*CLEANED_COLUMNS)
         before = anti_join_on_listing_key(_having_key(spark.read.parquet(kept), keys), cleaned)
-        wanted = cleaned.unionByName(before)
-        years = _differing_years(wanted, _having_key(read_cleaned(spark, path), keys))
+        # Stored once, so that neither the comparison nor the writing computes these few rows again.
+        _changes(read_cleaned(spark, path), cleaned.unionByName(before), keys).write.parquet(f"{stage}/changes")
+        changes = spark.read.parquet(f"{stage}/changes")
+        years = _differing_years(changes)
         if not years:
             return
         stored = mark_possible_matches(read_cleaned_years(spark, path, years), ["year", "vin"], keys)
         untouched = stored.where("NOT possible").drop("possible")
-        rows = anti_join_on_listing_key(stored.where("possible").drop("possible"), keys).unionByName(
-            wanted.where(F.col("year").isin(years)))
+        rows = changes.where((F.col("change") >= 0) & F.col("year").isin(years)).select(*CLEANED_COLUMNS)
+        written = Observation("written")
+        write_by_year(rows, path, placed=untouched, observation=written)
         # A year that keeps no row has no partition to be replaced.
-        left = {r["year"] for r in untouched.select("year").union(rows.select("year")).distinct().collect()}
-        write_by_year(rows, path, placed=untouched)
-        clear_years(spark, path, set(years) - left)
+        clear_years(spark, path, set(years) - set(written.get["years"]))
     finally:
         remove_run_dir(spark, stage)

@@ -43,7 +43,8 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite",
     ``placed``, if given, are more rows, just read from year partitions.  Their files
     hold one year each, so they are written by the tasks that read them.
 
-    ``observation``, if given, receives ``rows``, the number of rows written.
+    ``observation``, if given, receives ``rows``, the number of rows written, and
+    ``years``, their model years.
     It is attached after the rebalance, in the writing stage, whose task
     results Spark applies exactly once even when tasks are retried.
     """
@@ -53,7 +54,7 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite",
     if placed is not None:
         out = placed.unionByName(out)
     if observation is not None:
-        out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
+        out = out.observe(observation, F.count(F.lit(1)).alias("rows"), F.collect_set("year").alias("years"))
     (out.write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("year")

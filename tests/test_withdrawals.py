@@ -69,6 +69,40 @@ def test_only_years_with_something_to_undo_are_written(spark, scratch_dir):
     assert files() == once
 
 
+def test_the_table_is_read_once_to_compare_and_once_to_write(spark, scratch_dir, monkeypatch):
+    path, kept = f"{scratch_dir}/table", f"{scratch_dir}/kept"
+    write_by_year(conform_store(stored_listings(spark, rows(STORED))), path)
+    faulty, good = raw_listings(spark, rows(FAULTY)), raw_listings(spark, rows(OTHERS))
+    withdrawals.keep_replaced_rows(good.union(faulty), path, kept)
+    loads.merge_listings(clean_listings(good.union(faulty)), path)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for name in ("read_cleaned", "read_cleaned_years"):
+        def counted(*args, reader=getattr(withdrawals, name)):
+            stored = reader(*args)
+            return stored.mapInArrow(count, stored.schema)
+        monkeypatch.setattr(withdrawals, name, counted)
+    merged = table(spark, path).total()
+    withdrawals.withdraw_listings(faulty, good, kept, path)
+    assert merged < read.value <= 2 * merged
+
+
+def test_a_year_of_withdrawn_rows_alone_is_empty_afterwards(spark, scratch_dir):
+    path, kept = f"{scratch_dir}/table", f"{scratch_dir}/kept"
+    write_by_year(conform_store(stored_listings(spark, rows(STORED))), path)
+    before, faulty, nothing = table(spark, path), raw_listings(spark, rows([("2020", None, "1"), ("2022", "D", "2")])), raw_listings(spark, [])
+    withdrawals.keep_replaced_rows(faulty, path, kept)
+    loads.merge_listings(clean_listings(faulty), path)
+    assert table(spark, path) != before
+    withdrawals.withdraw_listings(faulty, nothing, kept, path)
+    assert table(spark, path) == before
+
+
 def test_no_row_with_a_key_is_taken_for_one_without(spark):
     keys = spark.range(3000).selectExpr("cast(id % 7 AS int) AS year", "if(id % 5 = 0, null, cast(id AS string)) AS vin")
     table = keys.selectExpr("*", "true AS held").union(
