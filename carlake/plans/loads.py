@@ -31,7 +31,7 @@ from carlake.operators.quality import available_years
 from carlake.plans.workspace import new_run_dir, remove_run_dir
 from carlake.schema import CLEANED_COLUMNS
 from carlake.sources.csv import read_csv_quoted
-from carlake.sources.tables import read_cleaned, write_by_year
+from carlake.sources.tables import read_cleaned, read_cleaned_years, write_by_year
 
 
 #: Folder in a table that keeps the reports of its loads; readers skip names with an underscore in front.
@@ -143,18 +143,21 @@ def merge_listings(source: DataFrame, path: str) -> None:
     :func:`carlake.operators.cleaning.clean_listings`.
     """
     spark = source.sparkSession
-    # The source is read three times below (its years, its keys, its rows);
-    # staging it once keeps an expensive source plan, such as a cleaning,
-    # from running three times.
+    # The source is read twice below (its keys and its rows); staging it once keeps
+    # an expensive source plan, such as a cleaning, from running twice.  Its size and
+    # years are noted on the way.
     stage = new_run_dir(spark, "merge-source")
-    source.select(*CLEANED_COLUMNS).write.mode("overwrite").parquet(stage)
+    staging = Observation("staging")
+    (source.select(*CLEANED_COLUMNS)
+           .observe(staging, F.count(F.lit(1)).alias("rows"), F.collect_set("year").alias("years"))
+           .write.mode("overwrite").parquet(stage))
     try:
         staged = spark.read.parquet(stage).select(*CLEANED_COLUMNS)
-        # The touched years are few; broadcast, they also prune the target's
-        # year partitions at scan time.
-        touched_years = broadcast_if_small(staged.select("year").distinct())
-        target = read_cleaned(spark, path).join(touched_years, "year", "left_semi")
-        merged = anti_join_on_listing_key(target, staged).unionByName(staged)
+        # Only the partitions of the touched years are read.  A small batch is
+        # broadcast, so that they aren't shuffled to find what it replaces.
+        target = read_cleaned_years(spark, path, staging.get["years"])
+        keys = broadcast_if_small(staged.select("year", "vin"), rows=staging.get["rows"])
+        merged = anti_join_on_listing_key(target, keys).unionByName(staged)
         # Dynamic partition overwrite writes the new files aside and swaps the
         # touched partitions in at commit, after every task has read the old ones.
         write_by_year(merged, path, mode="overwrite")

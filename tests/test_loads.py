@@ -124,6 +124,24 @@ def test_merge_replaces_keys_and_is_idempotent(spark, scratch_dir):
     assert again == got
 
 
+def test_merge_reads_only_the_years_of_the_source(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    rows = [{"vin": f"V{i}", "year": y, "price": "1"} for i, y in enumerate(["2017", "2018", "2018"])]
+    write_by_year(clean_listings(raw_listings(spark, rows)), path)
+    # Made up for the test: no reader gets through a file like this.
+    with open(os.path.join(path, "year=2017", "part-unreadable.parquet"), "w") as f:
+        f.write("no table at all")
+    loads.merge_listings(clean_listings(raw_listings(spark, [{"vin": "V1", "year": "2018", "price": "2"}])), path)
+    assert sorted((r.vin, r.price) for r in read_cleaned(spark, path).where("year = 2018").collect()) == [("V1", "2"), ("V2", "1")]
+
+
+def test_merging_nothing_changes_nothing(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    write_by_year(clean_listings(raw_listings(spark, [{"vin": None, "year": "2017"}])), path)
+    loads.merge_listings(clean_listings(raw_listings(spark, [{"vin": "A", "year": "n/a"}])), path)
+    assert [(r.vin, r.year) for r in read_cleaned(spark, path).collect()] == [(None, 2017)]
+
+
 def test_stages_are_removed_and_foreign_folders_refused(spark, scratch_dir):
     import glob
 
