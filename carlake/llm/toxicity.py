op6_score_toxicity: join and shuffle the labelled texts once for the sample

Symptom: Learning shuffled more than it read: most of its steps joined the labelled texts with their marks anew, though they only use a sample of fixed size.
Evidence: Over 0.10 GB of documents it wrote 185 MB and read 257 MB of shuffle data, and read 338,802 rows.
Fix: The sample without copies is stored once, and the later steps read it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 750 -> 716 s, shuffle 0.20 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.81 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3974 -> 3919 s, shuffle 0.20 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 30.26 -> 18.15 GB, longest task 85 -> 82 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 416 -> 405 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.54 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -170,7 +170,9 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_words: int =
     total = rows.count()
     coin = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     rows = rows.where(coin < min(1.0, max_rows / max(total, 1)))
-    rows = rows.dropDuplicates(["text"])  # copies are no further evidence
+    # Copies are no further evidence.  The sample has a fixed size and is read several times
+    # below; stored, it spares joining and shuffling the texts of ``labelled`` each time.
+    rows = rows.dropDuplicates(["text"]).checkpoint()
     sizes = dict(rows.groupBy("toxic").count().collect())
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel(np.zeros(SIGNS ** 3), -1.0)

@@ -37,6 +37,21 @@ def test_insults_with_other_letters_in_between(spark):
     assert toxicity.learn_toxicity(labelled.limit(0)).probabilities(model.measure([""]))[0] < 0.5
 
 
+def test_labelled_texts_are_read_to_count_and_to_sample_them_only(spark):
+    # Made-up texts; "blorgface" plays the insult.
+    rows = [(i, prose(i, 40) + (" you blorgface." if i % 4 == 0 else ""), "a") for i in range(400)]
+    labelled = documents(spark, rows).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    toxicity.learn_toxicity(labelled.mapInArrow(count, labelled.schema))
+    assert read.value == 800
+
+
 def test_a_sentence_that_many_toxic_texts_share_hides_no_insult(spark):
     # Made-up texts; "blorgface" plays the insult.
     rows = [(i, prose(i, 40) + ".", "a") for i in range(1000)]
